@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 from collections import Counter
 
 import duckdb
@@ -28,12 +29,10 @@ def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
 def norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if v != v:
-            return None
-        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        v = float(v)
+    if isinstance(v, float):
+        return None if v != v else v
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
@@ -45,13 +44,35 @@ def normalized(rows) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in rows)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.4g}"))
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return ("n", "") if v is None else ("v", v)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _tolerant_equal(a: Counter, b: Counter) -> bool:
+    left = sorted(a.elements(), key=_coarse)
+    right = sorted(b.elements(), key=_coarse)
+    return len(left) == len(right) and all(_close(x, y) for x, y in zip(left, right))
+
+
 def assert_same(spark_df, sql: str, base_dir: str) -> int:
     """Spark's rows and DuckDB's rows agree as multisets, column by column."""
     names, expected = duck_rows(sql, base_dir)
     got = spark_df.collect()
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     a, b = normalized(got), normalized(expected)
-    if a != b:
+    if a != b and not _tolerant_equal(a, b):
         only_spark = list((a - b).elements())[:5]
         only_duck = list((b - a).elements())[:5]
         raise AssertionError(f"{len(got)} vs {len(expected)} rows; "

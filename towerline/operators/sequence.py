@@ -75,8 +75,8 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
     """Order each subscriber's timed pings and derive the per-ping tagging state.
 
     Always adds ``ping_order`` (1-based within the subscriber), ``day``,
-    ``second_of_day``, ``prev_second`` (same day, 0 if none), ``dwell`` and
-    ``moved``.  With ``cells`` and ``weights`` it also adds the cell match
+    ``second_of_day``, ``prev_second`` and ``prev_station`` (of the previous
+    ping that day; 0 and null if none), ``dwell`` and ``moved``.  With ``cells`` and ``weights`` it also adds the cell match
     (``exact``, ``hit``, ``bs_seq``, ``matched_cat_seq``) and the effective
     ``bs_cat_seq``, ``bs_weight_mul`` and ``defaulted``.
     """
@@ -117,14 +117,14 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
     prev = F.when(F.col("_rn") == 1, F.col("_seed_prev")).otherwise(F.col("_prev"))
     s = (s.withColumn("ping_order", (F.col("_offset") + F.col("_rn")).cast("long"))
           .withColumn("prev_second", F.coalesce(prev["second_of_day"], F.lit(0)).cast("long"))
-          .withColumn("_prev_station", prev["base_station"]))
+          .withColumn("prev_station", prev["base_station"]))
     has_prev = F.col("prev_second") != 0
     s = (s.withColumn("dwell", F.when(has_prev, F.col("second_of_day") - F.col("prev_second"))
                       .otherwise(F.lit(0)).cast("long"))
           .withColumn("moved", has_prev & F.coalesce(
-              F.col("_prev_station") != F.col("base_station"), F.lit(False))))
+              F.col("prev_station") != F.col("base_station"), F.lit(False))))
     if not categorize:
-        return s.drop("_rn", "_prev", "_offset", "_first_chunk", "_seed_prev", "_prev_station")
+        return s.drop("_rn", "_prev", "_offset", "_first_chunk", "_seed_prev")
     return _with_weights(s, weights, running)
 
 
@@ -148,7 +148,7 @@ def _with_weights(s: DataFrame, weights: DataFrame, running: Window) -> DataFram
                            F.last("_last_w", ignorenulls=True).over(before).alias("_seed_w"))
     s = s.join(seeds, [SUBSCRIBER, "_chunk"])
     s = s.withColumn("bs_weight_mul", F.coalesce(F.col("_w_local"), F.col("_seed_w"))["w"])
-    return s.drop("_rn", "_prev", "_offset", "_first_chunk", "_seed_prev", "_prev_station",
+    return s.drop("_rn", "_prev", "_offset", "_first_chunk", "_seed_prev",
                   "_step", "_cat_local", "_seed_step", "_w_cat", "_w", "_wstep", "_w_local",
                   "_seed_w")
 

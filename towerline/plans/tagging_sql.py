@@ -210,7 +210,7 @@ FROM pings GROUP BY prod_inst_num_first_enc"""
 
 CATALOG_CONFLICTS_SQL = """
 SELECT bs_id, right(bs_sector, 1) AS sector_code, count(*) AS cells,
-  min(bs_seq) AS chosen_bs_seq, arg_min(bs_cat_seq, bs_seq) AS chosen_cat_seq,
+  min(bs_seq) AS chosen_bs_seq, (list(bs_cat_seq ORDER BY bs_seq))[1] AS chosen_cat_seq,
   list_sort(list_distinct(list(bs_cat_seq) FILTER (WHERE bs_cat_seq IS NOT NULL))) AS categories,
   len(list_distinct(list(bs_cat_seq) FILTER (WHERE bs_cat_seq IS NOT NULL))) > 1 AS conflicting
 FROM cell_catalog GROUP BY bs_id, right(bs_sector, 1) HAVING count(*) >= 2"""
