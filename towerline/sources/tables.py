@@ -44,3 +44,17 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table of a data folder as a stream of its files.
+
+    The schema is taken from the table as it is now; files that land later
+    in the folder under the same name pattern are picked up as they come.
+    """
+    schema = read_table(spark, base_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(base_dir)
