@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def within_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      known_small: bool | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The count runs over the (small) dimension alone.  Larger inputs are
-    returned unmarked so the planner picks a shuffled join.
+    The count runs over the (small) dimension alone; ``known_small`` passes
+    a check already made on the table ``df`` was reduced from.  Larger inputs
+    are returned unmarked so the planner picks a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    small = within_rows(df, max_rows) if known_small is None else known_small
+    return F.broadcast(df) if small else df

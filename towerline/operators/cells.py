@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from towerline import SUBSCRIBER
 from towerline.functions import sector_code
-from towerline.operators.broadcast import bounded_broadcast
+from towerline.operators.broadcast import bounded_broadcast, within_rows
 
 # Category given to a ping whose cell has none, and to a first ping with no cell.
 UNKNOWN_CATEGORY = 15
@@ -40,8 +40,10 @@ def resolve_cells(pings: DataFrame, cells: DataFrame) -> DataFrame:
     Both lookups are reduced to one row per key before joining, so no ping is
     multiplied, and are broadcast when their size allows.
     """
-    exact = bounded_broadcast(exact_cells(cells))
-    fallback = bounded_broadcast(station_cells(cells))
+    # Both lookups are reductions of the catalog, so one bound covers them.
+    small = within_rows(cells)
+    exact = bounded_broadcast(exact_cells(cells), known_small=small)
+    fallback = bounded_broadcast(station_cells(cells), known_small=small)
     joined = (pings
               .join(exact, (F.col("base_station") == F.col("_x_station"))
                     & (F.col("sector") == F.col("_x_code")), "left")

@@ -28,6 +28,7 @@ from towerline.functions import int_div, second_of_day
 from towerline.operators.broadcast import bounded_broadcast
 from towerline.operators.calendar import with_day_type
 from towerline.operators.cells import UNKNOWN_CATEGORY, resolve_cells
+from towerline.session import checkpoint_root
 
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -52,6 +53,18 @@ def _last_where_set(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), _order_key()))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the written copy.
+
+    The chunk rows feed two branches (their summaries and the join back);
+    without this each branch would recompute the scan and the shuffle.  The
+    written copy keeps its partitioning, so the join back does not shuffle
+    the rows again, and a lost executor does not replay the chain.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def timed_pings(pings: DataFrame) -> DataFrame:
     """Pings that can be ordered: non-null subscriber and time."""
     return (pings
@@ -101,6 +114,7 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
                     F.max_by(F.struct("second_of_day", "base_station"), _order_key()).alias("_last")]
     if categorize:
         summary_aggs.append(_last_where_set(F.col("_step")).alias("_last_step"))
+    p = materialize(p)
     summary = p.groupBy(SUBSCRIBER, "_chunk").agg(*summary_aggs)
     by_sub = Window.partitionBy(SUBSCRIBER).orderBy("_chunk")
     before = by_sub.rowsBetween(Window.unboundedPreceding, -1)
@@ -141,7 +155,7 @@ def _with_weights(s: DataFrame, weights: DataFrame, running: Window) -> DataFram
     s = s.join(table, F.col("bs_cat_seq") == F.col("_w_cat"), "left")
     s = s.withColumn("_wstep", F.when(F.col("defaulted"), F.struct(F.lit(0).cast("long").alias("w")))
                      .otherwise(F.col("_w")))
-    s = s.withColumn("_w_local", F.last("_wstep", ignorenulls=True).over(running))
+    s = materialize(s.withColumn("_w_local", F.last("_wstep", ignorenulls=True).over(running)))
     summary = s.groupBy(SUBSCRIBER, "_chunk").agg(_last_where_set(F.col("_wstep")).alias("_last_w"))
     before = Window.partitionBy(SUBSCRIBER).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     seeds = summary.select(SUBSCRIBER, "_chunk",
