@@ -47,3 +47,16 @@ def with_day_type(df: DataFrame, calendar: DataFrame, day_col: str = "day") -> D
     return (df.join(cal, F.col(day_col) == F.col("_cal_day"), "left")
               .withColumn("day_type", F.coalesce(F.col("_cal_type"), F.lit(UNSAMPLED)).cast("int"))
               .drop("_cal_day", "_cal_type"))
+
+
+def date_spine(spark: SparkSession, begin: str, end: str) -> DataFrame:
+    """One row per calendar day from ``begin`` to ``end`` inclusive, both ``yyyyMMdd``.
+
+    Columns ``day`` (date) and ``day_label`` (``yyyyMMdd`` text).  A reversed
+    range gives no rows.
+    """
+    first = F.to_date(F.lit(begin), "yyyyMMdd")
+    last = F.to_date(F.lit(end), "yyyyMMdd")
+    days = spark.range(1).select(
+        F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
+    return days.select("day", F.date_format("day", "yyyyMMdd").alias("day_label"))

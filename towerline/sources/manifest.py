@@ -74,3 +74,16 @@ def select_partitions(table: DataFrame, pairs: DataFrame) -> DataFrame:
         conditions = [(F.col("datelabel") == d) & (F.col("loadstamp") == s) for d, s in listed]
         return table.where(reduce(lambda a, b: a | b, conditions))
     return table.join(bounded_broadcast(pairs), list(PARTITION_COLUMNS), "left_semi")
+
+
+def read_manifest_text(spark, path: str) -> DataFrame:
+    """A manifest file as ``line_no, line`` rows, numbered from 1 in file order.
+
+    A manifest is a short list, read as one partition so that the numbering
+    follows the file.
+    """
+    lines = spark.read.option("wholetext", False).text(path).coalesce(1)
+    order = Window.orderBy("_pos")
+    return (lines.withColumn("_pos", F.monotonically_increasing_id())
+            .select(F.row_number().over(order).cast("int").alias("line_no"),
+                    F.col("value").alias("line")))

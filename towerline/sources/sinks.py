@@ -93,3 +93,27 @@ def upsert(spark: SparkSession, updates: DataFrame, base: str, key: str) -> int:
         kept = current.join(incoming, current[key].eqNullSafe(incoming["_new_key"]), "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
     return write_version(spark, merged, base)
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Match columns to a target schema by name and convert them to its types.
+
+    Columns the target lacks are dropped; target columns missing from ``df``
+    are null.  Values that do not convert become null instead of failing.
+    """
+    present = set(df.columns)
+    return df.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in present
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
+                batch_size: int = 10_000) -> None:
+    """Append rows to an existing relational table, in batches, from the executors.
+
+    Rows are not deduplicated; each task opens its own connection.
+    """
+    (df.write.mode("append")
+       .option("batchsize", batch_size)
+       .jdbc(url, table, properties=properties))
