@@ -58,7 +58,9 @@ def parse_wall_time(text: Column | str) -> Column:
     """
     text = _col(text)
     shaped = text.rlike(_WALL_TIME)
-    parts = [F.regexp_extract(text, _WALL_TIME, i).cast("int") for i in range(1, 7)]
+    # Once the shape is known, every part sits at a fixed position.
+    parts = [F.substring(text, start, length).cast("int")
+             for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     return F.when(shaped, F.try_make_timestamp_ntz(*parts))
 
 
