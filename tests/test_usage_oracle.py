@@ -34,6 +34,8 @@ CASES = [
     (mobility, "radius_of_gyration", mobility_sql.RADIUS_OF_GYRATION_SQL),
     (mobility, "daily_travel_distance", mobility_sql.DAILY_TRAVEL_DISTANCE_SQL),
     (mobility, "traffic_by_place_category", mobility_sql.TRAFFIC_BY_PLACE_CATEGORY_SQL),
+    (mobility, "profile_rejects", usage_sql.PROFILE_REJECTS_SQL),
+    (usage, "manifest_rejects", usage_sql.MANIFEST_REJECTS_SQL),
 ]
 
 

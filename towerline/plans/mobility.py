@@ -140,3 +140,8 @@ def traffic_by_place_category(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.count_distinct("_sub").alias("subscribers"),
                  total("download_bytes").alias("download_bytes"),
                  total("upload_bytes").alias("upload_bytes")))
+
+
+def profile_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows that fail validation, with the first rule each one breaks."""
+    return prof.profile_rejects(Tables(spark, base_dir).profiles)

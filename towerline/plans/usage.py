@@ -140,3 +140,8 @@ def approx_bytes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("url_type", "n", *[F.col("_q")[i].alias(name)
                                        for i, name in enumerate(["p50", "p95", "p99"])]))
+
+
+def manifest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest lines that name no partition, with their text, for the operator to fix."""
+    return mf.rejected_lines(Tables(spark, base_dir).manifest_lines)

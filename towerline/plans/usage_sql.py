@@ -202,3 +202,18 @@ SELECT l.gender, l.band, count(*) AS subscribers,
   avg(eday_out_time) AS mean_eday_out, avg(eday_in_time) AS mean_eday_in
 FROM tags t JOIN labels l ON t.mdn = l.subscriber_hash
 WHERE t.mdn IS NOT NULL GROUP BY l.gender, l.band"""
+
+PROFILE_REJECTS_SQL = """
+WITH r AS (
+  SELECT *, CASE
+      WHEN NOT coalesce(regexp_full_match(subscriber_hash, '[0-9a-f]{64}'), false) THEN 'subscriber_hash'
+      WHEN NOT coalesce(gender IN ('男', '女'), false) THEN 'gender'
+      WHEN NOT coalesce(band BETWEEN 1 AND 7, false) THEN 'band'
+      WHEN NOT coalesce(regexp_full_match(linked_hash, '[0-9a-f]{40}') OR linked_hash = 'NULL', false)
+        THEN 'linked_hash'
+    END AS failed_rule
+  FROM profiles)
+SELECT * FROM r WHERE failed_rule IS NOT NULL"""
+
+MANIFEST_REJECTS_SQL = f"""WITH {MANIFEST_CTE}
+SELECT m.line_no, l.line FROM manifest m JOIN manifest_lines l USING (line_no) WHERE NOT m.valid"""
