@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 # A dimension up to this many rows is shipped to every task; beyond it the
 # join falls back to a shuffle, which adaptive execution may still turn into
 # a broadcast once real sizes are known.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
+# Lists of subscriber ids carry 64-character keys, so their bound is lower
+# (about 25 MB of keys per task).
+MAX_BROADCAST_IDS = 250_000
 
 
 def within_rows(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerline.functions import parse_wall_time
-from towerline.operators.broadcast import bounded_broadcast
+from towerline.operators.broadcast import MAX_BROADCAST_IDS, bounded_broadcast
 
 USAGE_KEYS = ["mdn", "starttime", "endtime", "destinationurl", "url_type", "host", "site"]
 USAGE_COLUMNS = USAGE_KEYS + ["download_bytes", "upload_bytes", "datelabel", "loadstamp"]
@@ -34,7 +34,8 @@ def usage_rollup(usage: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
 
 def join_cohort(usage: DataFrame, cohort: DataFrame) -> DataFrame:
     """Inner join on ``mdn = dev_no``: an id listed n times gives n copies."""
-    ids = bounded_broadcast(cohort.where(F.col("dev_no").isNotNull()).select("dev_no"))
+    ids = bounded_broadcast(cohort.where(F.col("dev_no").isNotNull()).select("dev_no"),
+                            MAX_BROADCAST_IDS)
     return usage.join(ids, usage["mdn"] == ids["dev_no"], "inner").drop("dev_no")
 
 
@@ -46,7 +47,7 @@ def cohort_usage(usage: DataFrame, cohort: DataFrame) -> DataFrame:
     """
     multiplicity = (cohort.where(F.col("dev_no").isNotNull())
                     .groupBy("dev_no").agg(F.count(F.lit(1)).alias("_copies")))
-    joined = usage.join(bounded_broadcast(multiplicity),
+    joined = usage.join(bounded_broadcast(multiplicity, MAX_BROADCAST_IDS),
                         usage["mdn"] == multiplicity["dev_no"], "inner")
     return (joined.groupBy("datelabel", "loadstamp", *USAGE_KEYS)
             .agg(F.sum(F.col("download_bytes") * F.col("_copies")).alias("download_bytes"),

@@ -9,7 +9,7 @@ from towerline import SUBSCRIBER
 from towerline.functions import parse_wall_time
 from towerline.operators import mobility as ops
 from towerline.operators import profiles as prof
-from towerline.operators.broadcast import bounded_broadcast
+from towerline.operators.broadcast import MAX_BROADCAST_IDS, bounded_broadcast
 from towerline.operators.calendar import sample_calendar
 from towerline.operators.carry import chunked_scan
 from towerline.operators.sequence import sequence_pings
@@ -89,7 +89,7 @@ def cohort_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     ids = (t.cohort.where(F.col("dev_no").isNotNull())
            .groupBy("dev_no").agg(F.count(F.lit(1)).alias("listed")))
-    keys = bounded_broadcast(ids.select("dev_no"))
+    keys = bounded_broadcast(ids.select("dev_no"), MAX_BROADCAST_IDS)
 
     def rows_of(table: DataFrame, column: str, name: str) -> DataFrame:
         return (table.join(keys, table[column] == keys["dev_no"], "left_semi")
@@ -115,10 +115,14 @@ def traffic_by_place_category(spark: SparkSession, base_dir: str) -> DataFrame:
     with the same subscriber and start are folded before the timeline scan.
     """
     t = Tables(spark, base_dir)
+    # Only the last ping of each second can be the one a record sees, so the
+    # pings are folded to one row per subscriber and second first.
     pings = (sequence_pings(t.pings, t.cell_catalog, t.category_weights)
+             .groupBy(SUBSCRIBER, "start_time")
+             .agg(F.max_by("bs_cat_seq", "ping_order").alias("_cat"),
+                  F.max("ping_order").alias("_seq"))
              .select(F.col(SUBSCRIBER).alias("_sub"), F.col("start_time").alias("_t"),
-                     F.lit(0).alias("_kind"), F.col("ping_order").alias("_seq"),
-                     F.col("bs_cat_seq").alias("_cat"),
+                     F.lit(0).alias("_kind"), "_seq", "_cat",
                      F.lit(None).cast("long").alias("records"),
                      F.lit(None).cast("long").alias("download_bytes"),
                      F.lit(None).cast("long").alias("upload_bytes")))

@@ -17,7 +17,7 @@ from towerline.operators.broadcast import bounded_broadcast
 
 PARTITION_COLUMNS = ("datelabel", "loadstamp")
 # Beyond this many listed pairs the filter becomes a broadcast semi-join.
-MAX_LITERAL_PAIRS = 5_000
+MAX_LITERAL_PAIRS = 1_000
 
 
 def _after_first_equals(segment: Column) -> Column:
