@@ -26,3 +26,13 @@ def test_band(spark, small_dir, expected_ids):
     rows = prediction.predict_age_band(spark, small_dir).collect()
     assert {r["mdn"] for r in rows} == expected_ids and len(rows) == len(expected_ids)
     assert all(1 <= r["band"] <= 7 for r in rows)
+
+
+def test_holdout_quality(spark, data_root):
+    from towerline.operators import prediction as ops
+    known, _, labels = prediction._inputs(spark, f"{data_root}/sf0.1")
+    gender = ops.evaluate_gender(known, labels)
+    band = ops.evaluate_band(known, labels)
+    assert gender.labelled >= 1000
+    assert gender.score >= gender.baseline + 0.05
+    assert band.score < band.baseline
