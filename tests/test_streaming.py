@@ -12,7 +12,6 @@ from towerline.operators.calendar import sample_calendar
 from towerline.operators.sequence import ping_steps
 from towerline.operators.tagging import daily_moves_from_steps
 from towerline.operators.usage import cohort_usage
-from towerline.sources.tables import stream_table
 from towerline.streaming import jobs
 from tests.oracle import normalized
 

@@ -174,10 +174,10 @@ def start_feed_ingest(feed_stream: DataFrame, feed: str, target: str, rejects: s
     layout = feeds.FEEDS[feed]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        judged = feeds.judge_records(batch, layout)
-        (feeds.loaded_records(judged, layout).select(*layout.columns)
+        classified = feeds.classify_records(batch, layout)
+        (feeds.loaded_records(classified, layout).select(*layout.columns)
          .write.mode("overwrite").parquet(_batch_path(target, batch_id)))
-        (feeds.rejected_records(judged, layout)
+        (feeds.rejected_records(classified, layout)
          .write.mode("overwrite").parquet(_batch_path(rejects, batch_id)))
     return _start(feed_stream, each, checkpoint, trigger)
 
