@@ -101,3 +101,11 @@ def test_station_rank(spark, data_root):
     got = {r["base_station"]: r["rank"] for r in graph.station_transition_rank(spark, base).collect()}
     assert set(got) == set(want)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def test_components_long_chain(spark):
+    # A chain numbered so that the least id sits at one end.
+    names = [f"n{i:03d}" for i in range(60)]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "s string, t string")
+    got = {r["node"]: r["component"] for r in connected_components(spark, edges, "s", "t").collect()}
+    assert got == {n: "n000" for n in names}

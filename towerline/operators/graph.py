@@ -65,10 +65,13 @@ def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """Each node with the least node id of its component, by min-label propagation.
+    """Each node with the least node id of its component.
 
     Returns ``node, component``.  Every round gives each node the least label
-    among itself and its neighbours; rounds stop when no label changes.
+    among itself and its neighbours, then lets it jump to its label's label,
+    which halves long chains round after round.  Labels only decrease and
+    always name a node of the same component, so when no label changes
+    every node holds its component's least id.
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))))
@@ -78,11 +81,15 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: s
     while True:
         offers = (both.join(labels.withColumnRenamed("node", "b"), "b")
                   .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offers, "node", "left")
-                   .select("node", F.least("component", F.coalesce("_offer", "component"))
-                           .alias("component"),
-                           (F.col("_offer") < F.col("component")).alias("_changed")))
-        updated = _cut(spark, updated)
+        spread = labels.join(offers, "node", "left").select(
+            "node", F.col("component").alias("_old"),
+            F.least("component", F.coalesce("_offer", "component")).alias("component"))
+        hop = spread.select(F.col("node").alias("component"), F.col("component").alias("_hop"))
+        updated = (spread.join(hop, "component", "left")
+                   .select("node", "_old",
+                           F.least("component", F.coalesce("_hop", "component")).alias("component")))
+        updated = _cut(spark, updated.withColumn("_changed", F.col("component") < F.col("_old"))
+                       .drop("_old"))
         if updated.where(F.col("_changed")).limit(1).count() == 0:
             return updated.drop("_changed")
         labels = updated.drop("_changed")
