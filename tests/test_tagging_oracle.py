@@ -24,6 +24,7 @@ CASES = [
     ("distinct_subscribers", sql.DISTINCT_SUBSCRIBERS_SQL),
     ("catalog_conflicts", sql.CATALOG_CONFLICTS_SQL),
     ("unknown_station_report", sql.UNKNOWN_STATION_REPORT_SQL),
+    ("tag_stability", sql.TAG_STABILITY_SQL),
 ]
 
 

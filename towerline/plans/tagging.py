@@ -186,3 +186,26 @@ def catalog_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def unknown_station_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return cell_ops.unknown_station_report(t.pings, t.cell_catalog)
+
+
+def tag_stability(spark: SparkSession, base_dir: str,
+                  first_load_until: str = "20160728") -> DataFrame:
+    """How much each subscriber's tags move between an early load and the full month.
+
+    For subscribers tagged both from the pings loaded up to ``first_load_until``
+    and from all pings: the absolute shift of each time column in seconds,
+    and whether each signature changed (a null and a value counting as a change).
+    """
+    t = Tables(spark, base_dir)
+    calendar = sample_calendar(spark)
+    early = tag_ops.mobility_tags(t.pings.where(F.col("datelabel") <= first_load_until),
+                                  t.cell_catalog, t.category_weights, calendar)
+    full = tag_ops.mobility_tags(t.pings, t.cell_catalog, t.category_weights, calendar)
+    e = early.select(*[F.col(c).alias(f"e_{c}") for c in early.columns])
+    joined = full.join(e, full["mdn"].eqNullSafe(e["e_mdn"]))
+    times = ["wday_out_time", "wday_in_time", "eday_out_time", "eday_in_time"]
+    return joined.select(
+        "mdn",
+        *[F.abs(F.col(c) - F.col(f"e_{c}")).alias(c.replace("_time", "_shift")) for c in times],
+        *[(~F.col(c).eqNullSafe(F.col(f"e_{c}"))).alias(f"{c}_changed")
+          for c in ("wd_move_loc", "we_move_loc")])

@@ -222,3 +222,15 @@ FROM pings
 WHERE base_station IS NOT NULL
   AND base_station NOT IN (SELECT bs_id FROM cell_catalog)
 GROUP BY base_station"""
+
+TAG_STABILITY_SQL = f"""
+WITH early AS ({_tags_sql("(SELECT * FROM pings WHERE datelabel <= '20160728')", SAMPLE_DAY_TYPE)}),
+full_month AS ({MOBILITY_TAGS_SQL})
+SELECT f.mdn,
+  abs(f.wday_out_time - e.wday_out_time) AS wday_out_shift,
+  abs(f.wday_in_time - e.wday_in_time) AS wday_in_shift,
+  abs(f.eday_out_time - e.eday_out_time) AS eday_out_shift,
+  abs(f.eday_in_time - e.eday_in_time) AS eday_in_shift,
+  f.wd_move_loc IS DISTINCT FROM e.wd_move_loc AS wd_move_loc_changed,
+  f.we_move_loc IS DISTINCT FROM e.we_move_loc AS we_move_loc_changed
+FROM full_month f JOIN early e ON f.mdn IS NOT DISTINCT FROM e.mdn"""
