@@ -76,3 +76,30 @@ def test_ping_times(spark):
     assert rows[2]["reason"] == "bad_value"
     assert rows[3]["reason"] is None and rows[3]["start_time"] is None
     assert rows[4]["reason"] == "bad_value"
+
+
+def test_profile_layout(spark):
+    from towerline.operators.profiles import conform_profiles
+    from towerline.sources.feeds import PROFILES
+    root = tempfile.mkdtemp(prefix="towerline-profiles-")
+    os.makedirs(f"{root}/p")
+    # Made-up profile rows: hex ids are invented.
+    good, linked = "a" * 64, "b" * 40
+    with open(f"{root}/p/profiles.tsv", "w", encoding="utf-8") as f:
+        f.write(f"{good}\t男\t3\tNULL\n{good}\t女\t2\t{linked}\n{good}\tx\t9\tNULL")
+    rows = read_feed(spark, PROFILES, f"{root}/p").collect()
+    assert [r["linked_hash"] for r in rows] == ["NULL", linked, "NULL"]
+    valid = conform_profiles(read_feed(spark, PROFILES, f"{root}/p").select(*PROFILES.columns))
+    assert sorted((r["gender"], r["band"], r["linked_hash"]) for r in valid.collect()) == \
+        [("女", 2, linked), ("男", 3, None)]
+
+
+def test_trajectory(spark):
+    from towerline.operators.sequence import trajectory
+    rows = [("s1", dt.datetime(2016, 7, 1, 9), "B", "1"), ("s1", dt.datetime(2016, 7, 1, 8), "A", "2"),
+            ("s2", dt.datetime(2016, 7, 1, 7), "C", "1"), ("s1", None, "D", "1")]
+    pings = spark.createDataFrame(rows, "prod_inst_num_first_enc string, start_time timestamp_ntz, "
+                                        "base_station string, sector string")
+    got = [(r["ping_order"], r["base_station"]) for r in
+           trajectory(pings, "s1").orderBy("ping_order").collect()]
+    assert got == [(1, "A"), (2, "B")]

@@ -8,7 +8,7 @@ any cell of the station stands in.  Among several candidates the lowest
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from towerline import SUBSCRIBER
@@ -19,19 +19,27 @@ from towerline.operators.broadcast import bounded_broadcast, within_rows
 UNKNOWN_CATEGORY = 15
 
 
+def first_per_key(df: DataFrame, keys: list[Column], order: Column,
+                  values: list[str], name: str) -> DataFrame:
+    """One row per key: the ``values`` of the row that is least by ``order``, as struct ``name``.
+
+    An aggregate, so each key is reduced before the shuffle, however many
+    rows it has.
+    """
+    return df.groupBy(*keys).agg(F.min_by(F.struct(*values), order).alias(name))
+
+
 def exact_cells(cells: DataFrame) -> DataFrame:
     """One row per (station, sector code): the lowest ``bs_seq`` and its category."""
-    return (cells
-            .groupBy(F.col("bs_id").alias("_x_station"),
-                     sector_code("bs_sector").alias("_x_code"))
-            .agg(F.min_by(F.struct("bs_seq", "bs_cat_seq"), F.col("bs_seq")).alias("_x")))
+    return first_per_key(cells, [F.col("bs_id").alias("_x_station"),
+                                 sector_code("bs_sector").alias("_x_code")],
+                         F.col("bs_seq"), ["bs_seq", "bs_cat_seq"], "_x")
 
 
 def station_cells(cells: DataFrame) -> DataFrame:
     """One row per station: its lowest ``bs_seq`` and that cell's category."""
-    return (cells
-            .groupBy(F.col("bs_id").alias("_f_station"))
-            .agg(F.min_by(F.struct("bs_seq", "bs_cat_seq"), F.col("bs_seq")).alias("_f")))
+    return first_per_key(cells, [F.col("bs_id").alias("_f_station")],
+                         F.col("bs_seq"), ["bs_seq", "bs_cat_seq"], "_f")
 
 
 def resolve_cells(pings: DataFrame, cells: DataFrame) -> DataFrame:

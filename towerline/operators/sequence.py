@@ -181,3 +181,12 @@ def ping_categories(pings: DataFrame, cells: DataFrame, weights: DataFrame,
     s = sequence_pings(pings, cells, weights, chunk_seconds)
     return s.select(SUBSCRIBER, "ping_order", "start_time", "base_station", "sector",
                     "bs_cat_seq", "bs_weight_mul", "defaulted")
+
+
+def trajectory(pings: DataFrame, subscriber: str | None = None,
+               chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Timed pings in order, numbered per subscriber, for one subscriber or all."""
+    if subscriber is not None:
+        pings = pings.where(F.col(SUBSCRIBER) == subscriber)
+    return sequence_pings(pings, chunk_seconds=chunk_seconds).select(
+        SUBSCRIBER, "ping_order", "start_time", "base_station", "sector")
