@@ -33,3 +33,17 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, name, statement):
     base = f"{data_root}/{folder}"
     assert_same(getattr(tagging, name)(spark, base), statement, base)
+
+
+@pytest.mark.parametrize("chunk_seconds", [60, 86400])
+def test_chunk_size_does_not_matter(spark, data_root, chunk_seconds):
+    from towerline.operators.calendar import sample_calendar
+    from towerline.operators.sequence import sequence_pings
+    from towerline.sources.tables import Tables
+    base = f"{data_root}/odd"
+    t = Tables(spark, base)
+    got = sequence_pings(t.pings, t.cell_catalog, t.category_weights, chunk_seconds).select(
+        "prod_inst_num_first_enc", "ping_order", "start_time", "base_station", "sector",
+        "bs_cat_seq", "bs_weight_mul", "defaulted")
+    assert_same(got, sql.PING_CATEGORIES_SQL, base)
+    assert sample_calendar(spark).count() == 4

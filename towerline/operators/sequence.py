@@ -82,6 +82,17 @@ def _chunked(p: DataFrame, chunk_seconds: int) -> DataFrame:
                          + int_div(F.col("second_of_day"), F.lit(chunk_seconds))))
 
 
+def _zero_weight() -> Column:
+    return F.struct(F.lit(0).cast("long").alias("w"))
+
+
+def _weight_table(weights: DataFrame, key: str, value: str) -> DataFrame:
+    """Category weights as ``key -> struct(w)``, so a stored null weight is a set value."""
+    return bounded_broadcast(weights.select(
+        F.col("bs_cat_seq").alias(key),
+        F.struct(F.col("bs_weight_mul").cast("long").alias("w")).alias(value)))
+
+
 def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
                    weights: DataFrame | None = None,
                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
@@ -89,9 +100,17 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
 
     Always adds ``ping_order`` (1-based within the subscriber), ``day``,
     ``second_of_day``, ``prev_second`` and ``prev_station`` (of the previous
-    ping that day; 0 and null if none), ``dwell`` and ``moved``.  With ``cells`` and ``weights`` it also adds the cell match
-    (``exact``, ``hit``, ``bs_seq``, ``matched_cat_seq``) and the effective
-    ``bs_cat_seq``, ``bs_weight_mul`` and ``defaulted``.
+    ping that day; 0 and null if none), ``dwell`` and ``moved``.  With
+    ``cells`` and ``weights`` it also adds the cell match (``exact``, ``hit``,
+    ``bs_seq``, ``matched_cat_seq``) and the effective ``bs_cat_seq``,
+    ``bs_weight_mul`` and ``defaulted``.
+
+    Within a chunk, a ping's category is the last hit's category before it;
+    the pings ahead of the chunk's first hit (its "leading" pings) take the
+    category the chunk starts with.  Weights follow the same split: after the
+    first hit they carry locally, and the leading pings' weight depends only
+    on the starting category.  So one pass over the rows and one summary row
+    per chunk determine everything.
     """
     categorize = cells is not None
     p = timed_pings(pings)
@@ -105,27 +124,37 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     p = (p.withColumn("_rn", F.row_number().over(in_chunk))
           .withColumn("_prev", F.lag(F.struct("second_of_day", "base_station")).over(in_chunk)))
-    if categorize:
-        p = p.withColumn("_cat_local", F.last("_step", ignorenulls=True).over(running))
-
-    # One summary row per chunk, reduced to the state each chunk starts from.
     summary_aggs = [F.count(F.lit(1)).alias("_n"),
                     F.first("day").alias("day"),
                     F.max_by(F.struct("second_of_day", "base_station"), _order_key()).alias("_last")]
     if categorize:
-        summary_aggs.append(_last_where_set(F.col("_step")).alias("_last_step"))
+        p = p.withColumn("_cat_local", F.last("_step", ignorenulls=True).over(running))
+        p = p.join(_weight_table(weights, "_lw_cat", "_lw_row"),
+                   F.col("_cat_local") == F.col("_lw_cat"), "left")
+        local_wstep = (F.when(F.col("hit") & F.col("matched_cat_seq").isNull(), _zero_weight())
+                       .when(F.col("_cat_local").isNotNull(), F.col("_lw_row")))
+        p = (p.withColumn("_lwstep", local_wstep)
+              .withColumn("_lw_carry", F.last("_lwstep", ignorenulls=True).over(running))
+              .drop("_lw_cat", "_lw_row"))
+        summary_aggs += [_last_where_set(F.col("_step")).alias("_last_step"),
+                         _last_where_set(F.col("_lwstep")).alias("_last_lw"),
+                         F.count_if(F.col("_cat_local").isNull()).alias("_n_leading")]
+
     p = materialize(p)
     summary = p.groupBy(SUBSCRIBER, "_chunk").agg(*summary_aggs)
     by_sub = Window.partitionBy(SUBSCRIBER).orderBy("_chunk")
     before = by_sub.rowsBetween(Window.unboundedPreceding, -1)
     by_day = Window.partitionBy(SUBSCRIBER, "day").orderBy("_chunk")
-    seed_cols = [SUBSCRIBER, "_chunk",
-                 F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-                 F.lag("_chunk").over(by_sub).isNull().alias("_first_chunk"),
-                 F.lag("_last").over(by_day).alias("_seed_prev")]
+    seeds = summary.select(
+        "*",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        F.lag("_chunk").over(by_sub).isNull().alias("_first_chunk"),
+        F.lag("_last").over(by_day).alias("_seed_prev"),
+        *([F.last("_last_step", ignorenulls=True).over(before).alias("_seed_step")]
+          if categorize else []))
     if categorize:
-        seed_cols.append(F.last("_last_step", ignorenulls=True).over(before).alias("_seed_step"))
-    seeds = summary.select(*seed_cols)
+        seeds = _weight_seeds(seeds, weights, before)
+    seeds = seeds.drop("_n", "day", "_last", "_last_step", "_last_lw", "_n_leading")
 
     s = p.join(seeds, [SUBSCRIBER, "_chunk"])
     prev = F.when(F.col("_rn") == 1, F.col("_seed_prev")).otherwise(F.col("_prev"))
@@ -137,34 +166,54 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
                       .otherwise(F.lit(0)).cast("long"))
           .withColumn("moved", has_prev & F.coalesce(
               F.col("prev_station") != F.col("base_station"), F.lit(False))))
+    helpers = ["_rn", "_prev", "_offset", "_first_chunk", "_seed_prev"]
     if not categorize:
-        return s.drop("_rn", "_prev", "_offset", "_first_chunk", "_seed_prev")
-    return _with_weights(s, weights, running)
+        return s.drop(*helpers)
 
-
-def _with_weights(s: DataFrame, weights: DataFrame, running: Window) -> DataFrame:
-    """Effective category, defaulting and carried weight of each categorised ping."""
+    leading = F.col("_cat_local").isNull()
     first_ping = (F.col("_rn") == 1) & F.col("_first_chunk")
+    leading_weight = F.when(
+        leading,
+        F.when(F.col("_first_chunk"),
+               F.when(F.col("_rn") == 1, _zero_weight())
+               .otherwise(F.coalesce(F.col("_lead_w"), _zero_weight())))
+        .otherwise(F.col("_lead_w"))).otherwise(F.col("_leading_exit"))
+    weight = F.coalesce(F.col("_lw_carry"), leading_weight, F.col("_seed_w"))
     s = (s.withColumn("bs_cat_seq", F.coalesce(
             F.col("_cat_local"), F.col("_seed_step"), F.lit(UNKNOWN_CATEGORY)).cast("int"))
           .withColumn("defaulted", (F.col("hit") & F.col("matched_cat_seq").isNull())
-                      | (~F.col("hit") & first_ping)))
-    table = bounded_broadcast(weights.select(
-        F.col("bs_cat_seq").alias("_w_cat"),
-        F.struct(F.col("bs_weight_mul").cast("long").alias("w")).alias("_w")))
-    s = s.join(table, F.col("bs_cat_seq") == F.col("_w_cat"), "left")
-    s = s.withColumn("_wstep", F.when(F.col("defaulted"), F.struct(F.lit(0).cast("long").alias("w")))
-                     .otherwise(F.col("_w")))
-    s = materialize(s.withColumn("_w_local", F.last("_wstep", ignorenulls=True).over(running)))
-    summary = s.groupBy(SUBSCRIBER, "_chunk").agg(_last_where_set(F.col("_wstep")).alias("_last_w"))
-    before = Window.partitionBy(SUBSCRIBER).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = summary.select(SUBSCRIBER, "_chunk",
-                           F.last("_last_w", ignorenulls=True).over(before).alias("_seed_w"))
-    s = s.join(seeds, [SUBSCRIBER, "_chunk"])
-    s = s.withColumn("bs_weight_mul", F.coalesce(F.col("_w_local"), F.col("_seed_w"))["w"])
-    return s.drop("_rn", "_prev", "_offset", "_first_chunk", "_seed_prev",
-                  "_step", "_cat_local", "_seed_step", "_w_cat", "_w", "_wstep", "_w_local",
-                  "_seed_w")
+                      | (~F.col("hit") & first_ping))
+          .withColumn("bs_weight_mul", weight["w"]))
+    return s.drop(*helpers, "_step", "_cat_local", "_lwstep", "_lw_carry", "_seed_step",
+                  "_lead_w", "_leading_exit", "_seed_w")
+
+
+def _weight_seeds(seeds: DataFrame, weights: DataFrame, before: Window) -> DataFrame:
+    """The weight each chunk starts from, and what its leading pings leave behind.
+
+    Leading pings take the starting category: 15 in the subscriber's first
+    chunk (whose first ping is defaulted to weight 0), else the last category
+    seen before.  ``_lead_w`` is that category's weight row, ``_leading_exit``
+    the last set weight among the leading pings, and ``_seed_w`` the last set
+    weight of all earlier chunks.
+    """
+    lead_cat = F.when(F.col("_first_chunk"), F.lit(UNKNOWN_CATEGORY)).otherwise(
+        F.coalesce(F.col("_seed_step"), F.lit(UNKNOWN_CATEGORY)))
+    seeds = (seeds.withColumn("_lead_cat", lead_cat)
+             .join(_weight_table(weights, "_lead_key", "_lead_w"),
+                   F.col("_lead_cat") == F.col("_lead_key"), "left")
+             .drop("_lead_cat", "_lead_key"))
+    leading_exit = (F.when(F.col("_n_leading") == 0, F.lit(None))
+                    .when(F.col("_first_chunk"),
+                          F.when(F.col("_n_leading") >= 2,
+                                 F.coalesce(F.col("_lead_w"), _zero_weight()))
+                          .otherwise(_zero_weight()))
+                    .otherwise(F.col("_lead_w")))
+    seeds = seeds.withColumn("_leading_exit", leading_exit)
+    chunk_exit = F.coalesce(F.col("_last_lw"), F.col("_leading_exit"))
+    return (seeds.withColumn("_chunk_exit", chunk_exit)
+            .withColumn("_seed_w", F.last("_chunk_exit", ignorenulls=True).over(before))
+            .drop("_chunk_exit"))
 
 
 def ping_steps(pings: DataFrame, calendar: DataFrame,
