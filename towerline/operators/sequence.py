@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from towerline import SUBSCRIBER
 from towerline.functions import int_div, second_of_day
-from towerline.operators.broadcast import bounded_broadcast
+from towerline.operators.broadcast import bounded_broadcast, within_rows
 from towerline.operators.calendar import with_day_type
 from towerline.operators.cells import UNKNOWN_CATEGORY, resolve_cells
 from towerline.session import checkpoint_root
@@ -86,11 +86,11 @@ def _zero_weight() -> Column:
     return F.struct(F.lit(0).cast("long").alias("w"))
 
 
-def _weight_table(weights: DataFrame, key: str, value: str) -> DataFrame:
+def _weight_table(weights: DataFrame, key: str, value: str, small: bool) -> DataFrame:
     """Category weights as ``key -> struct(w)``, so a stored null weight is a set value."""
     return bounded_broadcast(weights.select(
         F.col("bs_cat_seq").alias(key),
-        F.struct(F.col("bs_weight_mul").cast("long").alias("w")).alias(value)))
+        F.struct(F.col("bs_weight_mul").cast("long").alias("w")).alias(value)), known_small=small)
 
 
 def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
@@ -128,8 +128,9 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
                     F.first("day").alias("day"),
                     F.max_by(F.struct("second_of_day", "base_station"), _order_key()).alias("_last")]
     if categorize:
+        weights_small = within_rows(weights)
         p = p.withColumn("_cat_local", F.last("_step", ignorenulls=True).over(running))
-        p = p.join(_weight_table(weights, "_lw_cat", "_lw_row"),
+        p = p.join(_weight_table(weights, "_lw_cat", "_lw_row", weights_small),
                    F.col("_cat_local") == F.col("_lw_cat"), "left")
         local_wstep = (F.when(F.col("hit") & F.col("matched_cat_seq").isNull(), _zero_weight())
                        .when(F.col("_cat_local").isNotNull(), F.col("_lw_row")))
@@ -153,7 +154,7 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
         *([F.last("_last_step", ignorenulls=True).over(before).alias("_seed_step")]
           if categorize else []))
     if categorize:
-        seeds = _weight_seeds(seeds, weights, before)
+        seeds = _weight_seeds(seeds, weights, before, weights_small)
     seeds = seeds.drop("_n", "day", "_last", "_last_step", "_last_lw", "_n_leading")
 
     s = p.join(seeds, [SUBSCRIBER, "_chunk"])
@@ -188,7 +189,8 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
                   "_lead_w", "_leading_exit", "_seed_w")
 
 
-def _weight_seeds(seeds: DataFrame, weights: DataFrame, before: Window) -> DataFrame:
+def _weight_seeds(seeds: DataFrame, weights: DataFrame, before: Window,
+                  weights_small: bool) -> DataFrame:
     """The weight each chunk starts from, and what its leading pings leave behind.
 
     Leading pings take the starting category: 15 in the subscriber's first
@@ -200,7 +202,7 @@ def _weight_seeds(seeds: DataFrame, weights: DataFrame, before: Window) -> DataF
     lead_cat = F.when(F.col("_first_chunk"), F.lit(UNKNOWN_CATEGORY)).otherwise(
         F.coalesce(F.col("_seed_step"), F.lit(UNKNOWN_CATEGORY)))
     seeds = (seeds.withColumn("_lead_cat", lead_cat)
-             .join(_weight_table(weights, "_lead_key", "_lead_w"),
+             .join(_weight_table(weights, "_lead_key", "_lead_w", weights_small),
                    F.col("_lead_cat") == F.col("_lead_key"), "left")
              .drop("_lead_cat", "_lead_key"))
     leading_exit = (F.when(F.col("_n_leading") == 0, F.lit(None))
