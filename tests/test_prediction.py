@@ -36,3 +36,12 @@ def test_holdout_quality(spark, data_root):
     assert gender.labelled >= 1000
     assert gender.score >= gender.baseline + 0.05
     assert band.score < band.baseline
+
+
+def test_evaluation_is_kept(spark, small_dir):
+    import tempfile
+    target = tempfile.mkdtemp(prefix="towerline-pred-") + "/gender"
+    run = prediction.run_gender(spark, small_dir, target)
+    row = spark.read.parquet(run.evaluation_table).first()
+    assert row["model"] == "gender_accuracy"
+    assert 0.0 <= row["score"] <= 1.0 and 0.5 <= row["baseline"] <= 1.0

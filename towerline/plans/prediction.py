@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,23 @@ from towerline.session import checkpoint_root, new_work_dir
 from towerline.sources.tables import Tables
 
 
+_log = logging.getLogger(__name__)
+
+
 @dataclass
 class PredictionRun:
     predictions: str
     evaluation: ops.Evaluation
+    evaluation_table: str
+
+
+def _record(spark: SparkSession, target: str, model: str, evaluation: ops.Evaluation) -> str:
+    """Keep the hold-out figures as a one-row table beside the predictions."""
+    path = f"{target}_evaluation"
+    spark.createDataFrame([{"model": model, **asdict(evaluation)}]).write.mode("overwrite").parquet(path)
+    _log.info("%s: hold-out %s, baseline %s, labelled %s", model, evaluation.score,
+              evaluation.baseline, evaluation.labelled)
+    return path
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -38,25 +52,23 @@ def run_gender(spark: SparkSession, base_dir: str, target: str) -> PredictionRun
     known, targets, labels = _inputs(spark, base_dir)
     evaluation = ops.evaluate_gender(known, labels)
     ops.predict_gender(known, labels, targets).write.parquet(target)
-    return PredictionRun(target, evaluation)
+    return PredictionRun(target, evaluation, _record(spark, target, "gender_accuracy", evaluation))
 
 
 def run_band(spark: SparkSession, base_dir: str, target: str) -> PredictionRun:
     known, targets, labels = _inputs(spark, base_dir)
     evaluation = ops.evaluate_band(known, labels)
     ops.predict_band(known, labels, targets).write.parquet(target)
-    return PredictionRun(target, evaluation)
+    return PredictionRun(target, evaluation, _record(spark, target, "band_mean_abs_error", evaluation))
 
 
 def predict_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender predictions; the hold-out accuracy and majority share are kept beside them."""
     run = run_gender(spark, base_dir, f"{new_work_dir(spark, 'gender')}/predictions")
-    print(f"gender: hold-out accuracy {run.evaluation.score:.3f}, "
-          f"majority share {run.evaluation.baseline:.3f}, labelled {run.evaluation.labelled}")
     return spark.read.parquet(run.predictions)
 
 
 def predict_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Age band predictions; the hold-out error and the median baseline are kept beside them."""
     run = run_band(spark, base_dir, f"{new_work_dir(spark, 'band')}/predictions")
-    print(f"band: hold-out mean absolute error {run.evaluation.score:.3f}, "
-          f"median baseline {run.evaluation.baseline:.3f}, labelled {run.evaluation.labelled}")
     return spark.read.parquet(run.predictions)
