@@ -36,6 +36,7 @@ CASES = [
     (mobility, "traffic_by_place_category", mobility_sql.TRAFFIC_BY_PLACE_CATEGORY_SQL),
     (mobility, "profile_rejects", usage_sql.PROFILE_REJECTS_SQL),
     (usage, "manifest_rejects", usage_sql.MANIFEST_REJECTS_SQL),
+    (mobility, "category_flow_matrix", mobility_sql.CATEGORY_FLOW_MATRIX_SQL),
 ]
 
 
@@ -44,3 +45,13 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, module, name, statement):
     base = f"{data_root}/{folder}"
     assert_same(getattr(module, name)(spark, base), statement, base)
+
+
+def test_category_flows_with_minute_chunks(spark, data_root):
+    from towerline.operators.mobility import category_flow_matrix
+    from towerline.operators.sequence import sequence_pings
+    from towerline.sources.tables import Tables
+    base = f"{data_root}/odd"
+    t = Tables(spark, base)
+    tagged = sequence_pings(t.pings, t.cell_catalog, t.category_weights, chunk_seconds=60)
+    assert_same(category_flow_matrix(tagged), mobility_sql.CATEGORY_FLOW_MATRIX_SQL, base)

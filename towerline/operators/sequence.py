@@ -102,8 +102,9 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
     ``second_of_day``, ``prev_second`` and ``prev_station`` (of the previous
     ping that day; 0 and null if none), ``dwell`` and ``moved``.  With
     ``cells`` and ``weights`` it also adds the cell match (``exact``, ``hit``,
-    ``bs_seq``, ``matched_cat_seq``) and the effective ``bs_cat_seq``,
-    ``bs_weight_mul`` and ``defaulted``.
+    ``bs_seq``, ``matched_cat_seq``), the effective ``bs_cat_seq``,
+    ``bs_weight_mul`` and ``defaulted``, and ``prev_cat_seq`` (the previous
+    ping's category that day, null for a day's first ping).
 
     Within a chunk, a ping's category is the last hit's category before it;
     the pings ahead of the chunk's first hit (its "leading" pings) take the
@@ -130,6 +131,7 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
     if categorize:
         weights_small = within_rows(weights)
         p = p.withColumn("_cat_local", F.last("_step", ignorenulls=True).over(running))
+        p = p.withColumn("_prev_cat_local", F.lag("_cat_local").over(in_chunk))
         p = p.join(_weight_table(weights, "_lw_cat", "_lw_row", weights_small),
                    F.col("_cat_local") == F.col("_lw_cat"), "left")
         local_wstep = (F.when(F.col("hit") & F.col("matched_cat_seq").isNull(), _zero_weight())
@@ -185,8 +187,15 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
           .withColumn("defaulted", (F.col("hit") & F.col("matched_cat_seq").isNull())
                       | (~F.col("hit") & first_ping))
           .withColumn("bs_weight_mul", weight["w"]))
-    return s.drop(*helpers, "_step", "_cat_local", "_lwstep", "_lw_carry", "_seed_step",
-                  "_lead_w", "_leading_exit", "_seed_w")
+    # The previous ping's category that day: the category the previous chunk
+    # ended with is the one this chunk starts with.
+    started = F.coalesce(F.col("_seed_step"), F.lit(UNKNOWN_CATEGORY))
+    prev_category = F.when(
+        F.col("_rn") == 1, F.when(F.col("_seed_prev").isNotNull(), started)
+    ).otherwise(F.coalesce(F.col("_prev_cat_local"), started))
+    s = s.withColumn("prev_cat_seq", prev_category.cast("int"))
+    return s.drop(*helpers, "_step", "_cat_local", "_prev_cat_local", "_lwstep", "_lw_carry",
+                  "_seed_step", "_lead_w", "_leading_exit", "_seed_w")
 
 
 def _weight_seeds(seeds: DataFrame, weights: DataFrame, before: Window,

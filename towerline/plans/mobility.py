@@ -149,3 +149,9 @@ def traffic_by_place_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile rows that fail validation, with the first rule each one breaks."""
     return prof.profile_rejects(Tables(spark, base_dir).profiles)
+
+
+def category_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily moves between place categories: the category-level view of station flows."""
+    t = Tables(spark, base_dir)
+    return ops.category_flow_matrix(sequence_pings(t.pings, t.cell_catalog, t.category_weights))

@@ -138,3 +138,10 @@ SELECT CAST(cat AS INTEGER) AS bs_cat_seq, count(*) AS records, count(DISTINCT m
   CAST(coalesce(sum(download_bytes), 0) AS BIGINT) AS download_bytes,
   CAST(coalesce(sum(upload_bytes), 0) AS BIGINT) AS upload_bytes
 FROM j GROUP BY cat"""
+
+CATEGORY_FLOW_MATRIX_SQL = f"""WITH {_steps_ctes("pings", SAMPLE_DAY_TYPE)},{_category_ctes()},
+flows AS (
+  SELECT *, lag(cat) OVER (PARTITION BY sub, day ORDER BY ping_order) AS prev_cat FROM tagged)
+SELECT day, CAST(prev_cat AS INTEGER) AS from_category, CAST(cat AS INTEGER) AS to_category,
+  count(*) AS moves, count(DISTINCT sub) AS subscribers
+FROM flows WHERE moved GROUP BY 1, 2, 3"""
