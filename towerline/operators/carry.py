@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from towerline.operators.lineage import materialize
+
 
 def chunked_scan(df: DataFrame, key: str, chunk: str, order_key: Column,
                  carries: dict[str, Column] | None = None,
@@ -36,6 +38,7 @@ def chunked_scan(df: DataFrame, key: str, chunk: str, order_key: Column,
         df = df.withColumn(f"_f_{out}", F.coalesce(flag, F.lit(False)))
         df = df.withColumn(f"_r_{out}", F.sum(F.col(f"_f_{out}").cast("long")).over(run))
 
+    df = materialize(df)
     aggs = [F.max_by(F.col(f"_v_{out}"), F.when(F.col(f"_v_{out}").isNotNull(), F.col("_ok")))
             .alias(f"_s_{out}") for out in carries]
     aggs += [F.count_if(F.col(f"_f_{out}")).alias(f"_n_{out}") for out in counts]

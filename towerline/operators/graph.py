@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline import SUBSCRIBER
-from towerline.session import checkpoint_root
+from towerline.operators.lineage import materialize
 
 # A slot with more distinct subscribers than this is a crowd and is ignored.
 CROWD_SIZE = 200
@@ -59,11 +59,6 @@ def colocated_pairs(pings: DataFrame, crowd_size: int = CROWD_SIZE,
             .where(F.col("shared_slots") >= min_shared))
 
 
-def _cut(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
-
-
 def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: str) -> DataFrame:
     """Each node with the least node id of its component.
 
@@ -75,8 +70,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: s
     """
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))))
-    both = _cut(spark, both)
-    labels = _cut(spark, both.select(F.col("a").alias("node")).distinct()
+    both = materialize(both)
+    labels = materialize(both.select(F.col("a").alias("node")).distinct()
                   .withColumn("component", F.col("node")))
     while True:
         offers = (both.join(labels.withColumnRenamed("node", "b"), "b")
@@ -88,7 +83,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, src: str, dst: s
         updated = (spread.join(hop, "component", "left")
                    .select("node", "_old",
                            F.least("component", F.coalesce("_hop", "component")).alias("component")))
-        updated = _cut(spark, updated.withColumn("_changed", F.col("component") < F.col("_old"))
+        updated = materialize(updated.withColumn("_changed", F.col("component") < F.col("_old"))
                        .drop("_old"))
         if updated.where(F.col("_changed")).limit(1).count() == 0:
             return updated.drop("_changed")
@@ -113,11 +108,11 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING,
     Rounds run until the total change of ``x`` is far below ``tolerance``,
     and the result is divided by its sum.
     """
-    nodes = _cut(spark, edges.select(F.col("src").alias("node"))
+    nodes = materialize(edges.select(F.col("src").alias("node"))
                  .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = _cut(spark, edges.join(out_weight, "src")
+    links = materialize(edges.join(out_weight, "src")
                  .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_share")))
     base = (1 - damping) / n
 
@@ -128,13 +123,13 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING,
         return nodes.join(flow, "node", "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"))
 
-    x = _cut(spark, nodes.withColumn("rank", F.lit(1.0 / n)))
+    x = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
     while True:
         before = x
         for _ in range(ROUNDS_PER_CHECK - 1):
             before = step(before)
-        before = _cut(spark, before)
-        x = _cut(spark, step(before))
+        before = materialize(before)
+        x = materialize(step(before))
         change = (x.join(before.withColumnRenamed("rank", "_before"), "node")
                   .agg(F.sum(F.abs(F.col("rank") - F.col("_before")))).first()[0])
         if change is None or change < tolerance * (1 - damping) / 100:

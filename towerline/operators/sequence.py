@@ -28,7 +28,7 @@ from towerline.functions import int_div, second_of_day
 from towerline.operators.broadcast import bounded_broadcast, within_rows
 from towerline.operators.calendar import with_day_type
 from towerline.operators.cells import UNKNOWN_CATEGORY, resolve_cells
-from towerline.session import checkpoint_root
+from towerline.operators.lineage import materialize
 
 DEFAULT_CHUNK_SECONDS = 3600
 
@@ -53,18 +53,6 @@ def _last_where_set(value: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), _order_key()))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the written copy.
-
-    The chunk rows feed two branches (their summaries and the join back);
-    without this each branch would recompute the scan and the shuffle.  The
-    written copy keeps its partitioning, so the join back does not shuffle
-    the rows again, and a lost executor does not replay the chain.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def timed_pings(pings: DataFrame) -> DataFrame:
     """Pings that can be ordered: non-null subscriber and time."""
     return (pings
