@@ -8,19 +8,10 @@ import pytest
 
 from towerline.operators.graph import connected_components, pagerank
 from towerline.plans import graph
+from towerline.plans.graph_sql import COLOCATED_PAIRS_SQL as PAIRS_SQL
 from towerline.plans.mobility_sql import OD_FLOWS_SQL
 
-PAIRS_SQL = """
-WITH m AS (
-  SELECT DISTINCT base_station, date_trunc('hour', start_time) AS slot,
-    prod_inst_num_first_enc AS sub
-  FROM pings WHERE prod_inst_num_first_enc IS NOT NULL AND start_time IS NOT NULL
-    AND base_station IS NOT NULL),
-ok AS (SELECT base_station, slot FROM m GROUP BY ALL HAVING count(*) <= 200)
-SELECT a.sub, b.sub, count(*), min(a.slot)
-FROM m a JOIN m b ON a.base_station = b.base_station AND a.slot = b.slot AND a.sub < b.sub
-JOIN ok ON ok.base_station = a.base_station AND ok.slot = a.slot
-GROUP BY 1, 2 HAVING count(*) >= 3"""
+
 
 
 def _duck(sql, base):
