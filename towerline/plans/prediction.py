@@ -28,7 +28,7 @@ class PredictionRun:
 def _record(spark: SparkSession, target: str, model: str, evaluation: ops.Evaluation) -> str:
     """Keep the hold-out figures as a one-row table beside the predictions."""
     path = f"{target}_evaluation"
-    spark.createDataFrame([{"model": model, **asdict(evaluation)}]).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([{"model": model, **asdict(evaluation)}]).write.parquet(path)
     _log.info("%s: hold-out %s, baseline %s, labelled %s", model, evaluation.score,
               evaluation.baseline, evaluation.labelled)
     return path

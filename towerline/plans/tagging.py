@@ -7,6 +7,7 @@ can be inspected, and the jobs at the end write the tag tables.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -98,14 +99,14 @@ def tag_population(spark: SparkSession, pings: DataFrame, cells: DataFrame,
                    weights: DataFrame, calendar: DataFrame, target: str) -> TaggingRun:
     """Tag every subscriber of ``pings`` and append the rows to ``target``.
 
-    Pings without a time cannot be ordered; they are written aside to
-    ``<target>_null_time`` and counted.  Only subscribers missing from the
-    target are appended, so a run restarted after a stop completes the table
-    with one row per subscriber.
+    Pings without a time cannot be ordered; each run writes them aside to its
+    own folder under ``<target>_null_time`` and counts them.  Only subscribers
+    missing from the target are appended, so a run restarted after a stop
+    completes the table with one row per subscriber.
     """
     null_time = pings.where(F.col("start_time").isNull())
-    null_time_path = f"{target}_null_time"
-    null_time.write.mode("overwrite").parquet(null_time_path)
+    null_time_path = f"{target}_null_time/run={uuid.uuid4().hex[:12]}"
+    null_time.write.parquet(null_time_path)
     null_count = spark.read.parquet(null_time_path).count()
     tags = tag_ops.mobility_tags(pings, cells, weights, calendar)
     sinks.append_missing(spark, tags, target, "mdn")
