@@ -7,6 +7,8 @@ import decimal
 import math
 from collections import Counter
 
+import os
+
 import duckdb
 
 PROJECT_TABLES = ["userflow", "cohort", "manifest_lines", "pings", "guess_pings",
@@ -14,11 +16,18 @@ PROJECT_TABLES = ["userflow", "cohort", "manifest_lines", "pings", "guess_pings"
                   "feed_files"]
 
 
+def _files(path: str) -> str:
+    """A glob for a Parquet table that is either one file or a folder of part files."""
+    return f"{path}/*.parquet" if os.path.isdir(path) else path
+
+
 def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
         for name in PROJECT_TABLES:
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+            path = f"{base_dir}/{name}.parquet"
+            if os.path.exists(path):
+                con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{_files(path)}')")
         cur = con.execute(sql)
         names = [d[0] for d in cur.description]
         return names, cur.fetchall()
