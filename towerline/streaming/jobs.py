@@ -68,33 +68,43 @@ def _too_late(max_delay_days: int) -> F.Column:
 def start_station_counts(ping_stream: DataFrame, target: str, checkpoint: str,
                          trigger: dict | None = None,
                          max_delay_days: int = MAX_PING_DELAY_DAYS) -> StreamingQuery:
-    """Per micro-batch: ping counts and distinct visitors per station and day, late pings apart."""
+    """Running ping counts per station, day and subscriber, late pings kept apart.
+
+    The counts live in the stream's state store (in the checkpoint).  Each
+    micro-batch emits the keys it changed with their new totals, written
+    under ``batch_id=N``; the reader takes each key's newest total.
+    """
+    timed = (ping_stream.where(F.col("start_time").isNotNull() & F.col("base_station").isNotNull())
+             .withColumn("late", _too_late(max_delay_days))
+             .withColumn("day", F.to_date("start_time")))
+    counts = timed.groupBy("base_station", "day", SUBSCRIBER, "late").agg(
+        F.count(F.lit(1)).alias("pings"))
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        timed = (batch.where(F.col("start_time").isNotNull() & F.col("base_station").isNotNull())
-                 .withColumn("_late", _too_late(max_delay_days))
-                 .withColumn("day", F.to_date("start_time")))
-        kept = timed.where(~F.col("_late"))
-        (kept.groupBy("base_station", "day").agg(F.count(F.lit(1)).alias("pings"))
-         .write.mode("overwrite").parquet(_batch_path(f"{target}/counts", batch_id)))
-        (kept.where(F.col(SUBSCRIBER).isNotNull()).select("base_station", "day", SUBSCRIBER)
-         .distinct().write.mode("overwrite").parquet(_batch_path(f"{target}/visitors", batch_id)))
-        (timed.agg(F.count_if(F.col("_late")).alias("dropped"))
-         .write.mode("overwrite").parquet(_batch_path(f"{target}/dropped", batch_id)))
-    return _start(ping_stream, each, checkpoint, trigger)
+        batch.write.mode("overwrite").parquet(_batch_path(f"{target}/updates", batch_id))
+
+    return (counts.writeStream.outputMode("update").foreachBatch(each)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
+
+
+def _latest_counts(spark: SparkSession, target: str) -> DataFrame:
+    updates = spark.read.parquet(f"{target}/updates")
+    return (updates.groupBy("base_station", "day", SUBSCRIBER, "late")
+            .agg(F.max_by("pings", "batch_id").alias("pings")))
 
 
 def read_station_counts(spark: SparkSession, target: str) -> DataFrame:
-    counts = (spark.read.parquet(f"{target}/counts")
-              .groupBy("base_station", "day").agg(F.sum("pings").cast("long").alias("pings")))
-    visitors = (spark.read.parquet(f"{target}/visitors").drop("batch_id").distinct()
-                .groupBy("base_station", "day").agg(F.count(F.lit(1)).alias("subscribers")))
-    return (counts.join(visitors, ["base_station", "day"], "left")
-            .select("base_station", "day", "pings",
-                    F.coalesce("subscribers", F.lit(0)).cast("long").alias("subscribers")))
+    kept = _latest_counts(spark, target).where(~F.col("late"))
+    return (kept.groupBy("base_station", "day")
+            .agg(F.sum("pings").cast("long").alias("pings"),
+                 F.count(SUBSCRIBER).cast("long").alias("subscribers")))
 
 
 def dropped_late_pings(spark: SparkSession, target: str) -> int:
-    return spark.read.parquet(f"{target}/dropped").agg(F.sum("dropped")).first()[0] or 0
+    late = _latest_counts(spark, target).where(F.col("late"))
+    return late.agg(F.sum("pings")).first()[0] or 0
 
 
 # Ping dedupe -------------------------------------------------------------
