@@ -56,7 +56,8 @@ def test_extraction_rerun_and_other_partitions(spark, small_dir):
     labels = {(r[0], r[1]) for r in spark.read.parquet(target)
               .select("datelabel", "loadstamp").distinct().collect()}
     assert (20160701, 1) in labels or ("20160701", "01") in labels
-    assert run.rejected_lines and all(isinstance(n, int) for n, _ in run.rejected_lines)
+    rejected = spark.read.parquet(run.manifest).where(~F.col("valid"))
+    assert rejected.count() > 0 and "line" in rejected.columns
 
 
 def test_catalog_merge_rerun(spark, small_dir):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,14 @@ def partition_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class ExtractionRun:
-    """What one extraction wrote and which manifest lines it could not use."""
+    """What one extraction wrote: the target, and its parsed manifest.
+
+    ``manifest`` holds every manifest line with its pair and the ``valid`` and
+    ``repeated`` flags; the rejected lines are its rows with ``valid`` false.
+    """
 
     target: str
-    partitions: list[tuple[str, str]]
-    rejected_lines: list[tuple[int, str]]
+    manifest: str
 
 
 def extract_usage(spark: SparkSession, usage: DataFrame, cohort: DataFrame,
@@ -54,16 +58,18 @@ def extract_usage(spark: SparkSession, usage: DataFrame, cohort: DataFrame,
 
     The target is partitioned by datelabel and loadstamp; only the listed
     partitions are replaced, so a rerun leaves it unchanged and other
-    partitions are never touched.
+    partitions are never touched.  The parsed manifest, rejected lines
+    included, is kept beside the target for each run.
     """
-    parsed = mf.parse_manifest(manifest_lines)
-    pairs = mf.listed_pairs(parsed)
-    rejected = [(r.line_no, r.line) for r in mf.rejected_lines(manifest_lines).collect()]
+    parsed = mf.parse_manifest(manifest_lines).join(manifest_lines.select("line_no", "line"),
+                                                    "line_no")
+    manifest_path = f"{target}_manifest/run={uuid.uuid4().hex[:12]}"
+    parsed.write.parquet(manifest_path)
+    pairs = mf.listed_pairs(spark.read.parquet(manifest_path))
     scanned = mf.select_partitions(usage, pairs)
     result = ops.cohort_usage(scanned, cohort)
     sinks.overwrite_partitions(result, target, mf.PARTITION_COLUMNS)
-    listed = sorted((r.datelabel, r.loadstamp) for r in pairs.collect())
-    return ExtractionRun(target, listed, rejected)
+    return ExtractionRun(target, manifest_path)
 
 
 def extract_cohort_usage(spark: SparkSession, base_dir: str) -> DataFrame:
