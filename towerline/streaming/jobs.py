@@ -41,21 +41,35 @@ def _with_batch(schema: StructType) -> StructType:
 
 def start_cohort_usage(usage_stream: DataFrame, cohort: DataFrame, target: str,
                        checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Sum each micro-batch's cohort usage per partition and group into ``target``."""
+    """Keep the cohort's usage sums per partition and group current as records arrive.
+
+    The sums live in the stream's state store (in the checkpoint).  Each
+    micro-batch writes the groups it changed, with their new totals, under
+    ``batch_id=N`` partitioned by datelabel and loadstamp.
+    """
+    sums = cohort_usage(usage_stream, cohort)
+
     def each(batch: DataFrame, batch_id: int) -> None:
-        (cohort_usage(batch, cohort).write.mode("overwrite")
-         .partitionBy("datelabel", "loadstamp").parquet(_batch_path(target, batch_id)))
-    return _start(usage_stream, each, checkpoint, trigger)
+        (batch.write.mode("overwrite").partitionBy("datelabel", "loadstamp")
+         .parquet(_batch_path(target, batch_id)))
+
+    return (sums.writeStream.outputMode("update").foreachBatch(each)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
 
 
 def read_cohort_usage(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The cohort usage so far: the batches' partial sums added up per group."""
+    """The cohort usage so far: each group's newest totals."""
     parts = try_read(spark, target, _with_batch(schema))
     if parts is None:
         return spark.createDataFrame([], schema)
-    return (parts.groupBy("datelabel", "loadstamp", *USAGE_KEYS)
-            .agg(F.sum("download_bytes").alias("download_bytes"),
-                 F.sum("upload_bytes").alias("upload_bytes")))
+    latest = (parts.groupBy("datelabel", "loadstamp", *USAGE_KEYS)
+              .agg(F.max_by(F.struct("download_bytes", "upload_bytes"), F.col("batch_id"))
+                   .alias("_t")))
+    return latest.select("datelabel", "loadstamp", *USAGE_KEYS,
+                         F.col("_t.download_bytes").alias("download_bytes"),
+                         F.col("_t.upload_bytes").alias("upload_bytes"))
 
 
 # Station counts ----------------------------------------------------------
