@@ -216,7 +216,8 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     found = find_personal_data(docs, learn_weights(docs))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    of_kind = {f"n_{kind}": F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in KINDS}
+    of_kind = {f"n_{kind}": (F.size("spans") - F.size(F.array_remove(F.col("spans.kind"), kind))).cast("long")
+               for kind in KINDS}
     return found.withColumns(of_kind).select(
         "doc_id", *of_kind, F.sha2(written(F.filter("spans", lambda s: s["kind"] != MENTION)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"))
