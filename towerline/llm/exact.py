@@ -89,7 +89,9 @@ def exact_duplicates(spark: SparkSession, path: str, digest: Callable[[Column],
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     work = new_work_dir(spark, "text-index")
-    start_text_index(reader.parquet(path), f"{work}/index", f"{work}/state", digest).awaitTermination()
+    # As a pattern, the path may name a single file as well as a folder of files.
+    pattern = f"{path[:-1]}[{path[-1]}]"
+    start_text_index(reader.parquet(pattern), f"{work}/index", f"{work}/state", digest).awaitTermination()
     index = stored(read_text_index(spark, f"{work}/index"), "text-index-entries")
 
     shared = index.where(F.col("size") > 1)
