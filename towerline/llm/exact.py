@@ -25,8 +25,11 @@ from towerline.operators.broadcast import MAX_BROADCAST_IDS, bounded_broadcast
 from towerline.session import new_work_dir
 from towerline.sources.tables import table_path
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without the 4 MB that every partition's store would otherwise set aside at once.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -59,13 +62,15 @@ def start_text_index(stream: DataFrame, target: str, checkpoint: str,
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     spark = stream.sparkSession
-    before = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKS_DB)
+    before = {key: spark.conf.get(key, None) for key in _STATE_STORE}
+    for key, value in _STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         return (entries.writeStream.outputMode("update").foreachBatch(write)
                 .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
     finally:
-        spark.conf.set(_STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_text_index(spark: SparkSession, target: str) -> DataFrame:
