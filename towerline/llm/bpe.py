@@ -18,11 +18,12 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,14 @@ REMEMBERED = 300_000
 
 
 class Remembered:
-    """Tokens by chunk.  When the newer half is full, it becomes the older half, which goes."""
+    """Tokens by chunk, as bytes.  When the newer half is full, it becomes the older half, which goes."""
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = REMEMBERED):
         self.encode, self.most = encode, most
-        self.newer: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def tokens(self, text: str) -> list[int]:
+    def tokens(self, text: str) -> np.ndarray:
         chunks = CHUNK.findall(text)
         known = dict.fromkeys(chunks)
         newer, older, missing = self.newer, self.older, []
@@ -63,12 +64,12 @@ class Remembered:
                 newer[chunk] = found
             known[chunk] = found
         if missing:
-            fresh = dict(zip(missing, self.encode(missing), strict=True))
+            fresh = {chunk: array("I", ids).tobytes() for chunk, ids in zip(missing, self.encode(missing), strict=True)}
             known.update(fresh)
             newer.update(fresh)
         if len(newer) > self.most:
             self.newer, self.older = {}, newer
-        return list(chain.from_iterable(map(known.__getitem__, chunks)))
+        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32)
 
 
 class Automaton:
@@ -155,18 +156,22 @@ class Automaton:
 
 
 class Codec:
-    """Encodes and decodes texts by the rules of one tokenizer file."""
+    """Encodes and decodes texts by the rules of one tokenizer file.
 
-    def __init__(self, rules: str):
+    The tokens of single words come from the automaton, or from ``word_tokens`` if that is given.
+    """
+
+    def __init__(self, rules: str, word_tokens: Callable[[str], list[int]] | None = None):
         self.library = Tokenizer.from_str(rules)
         model, added = json.loads(rules)["model"], self.library.get_added_tokens_decoder()
-        self.automaton = Automaton(model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]],
-                                   model.get("end_of_word_suffix") or "")
+        if word_tokens is None:
+            merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+            word_tokens = Automaton(model["vocab"], merges, model.get("end_of_word_suffix") or "").encode
         self.labels = {i: token for token, i in model["vocab"].items()} | {i: t.content for i, t in added.items()}
         self.special = {t.content: i for i, t in added.items()}
         # Special tokens are found in the raw text, the longest first.
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if added else None
-        self.word_tokens = lru_cache(maxsize=REMEMBERED)(self.automaton.encode)
+        self.word_tokens = lru_cache(maxsize=REMEMBERED)(word_tokens)
         self.remembered = Remembered(self._chunks)
 
     def _words(self, part: str) -> list[tuple[str, tuple[int, int]]]:
@@ -204,7 +209,7 @@ class Codec:
         return found
 
     def encode(self, text: str | None) -> list[int]:
-        return self.remembered.tokens(text or "")
+        return self.remembered.tokens(text or "").tolist()
 
     def decode(self, tokens: list[int]) -> str:
         """The labels of the tokens, put together as the tokenizer file says, or with spaces if it does not say."""

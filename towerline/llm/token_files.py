@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from towerline.llm.bpe import Remembered, tokenizer_rules
+from towerline.llm.bpe import Codec, tokenizer_rules
 from towerline.llm.tables import documents, stored
 from towerline.session import new_work_dir
 
@@ -55,17 +55,25 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _encoder(rules: str) -> Remembered:
-    library = Tokenizer.from_str(rules)
-    return Remembered(lambda chunks: [e.ids for e in library.encode_batch_fast(chunks, add_special_tokens=False)])
+def _codec(rules: str) -> Codec:
+    """Splits texts by the tokenizer file's rules and leaves each new word to the library."""
+    model = Tokenizer.from_str(rules).model
+    return Codec(rules, lambda word: [token.id for token in model.tokenize(word)])
+
+
+def id_type(rules: str) -> str:
+    """Little-endian integers that hold every id of a tokenizer file."""
+    return "<u2" if Tokenizer.from_str(rules).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def encoded_documents(docs: DataFrame, rules: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, n_tokens, ids``: the ids of every whole text and the end id, as little-endian 32-bit integers."""
+    """``doc_id, n_tokens, ids``: the ids of every whole text and the end id, as integers of ``id_type``."""
+    kind = id_type(rules)
+
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _encoder(rules)
+        known = _codec(rules).remembered
         for batch in batches:
-            ids = [np.array([*known.tokens(t.as_py() or ""), end_id], "<u4") for t in batch.column(1)]
+            ids = [np.append(known.tokens(t.as_py() or ""), end_id).astype(kind) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],
                 ["doc_id", "n_tokens", "ids"])
@@ -74,13 +82,13 @@ def encoded_documents(docs: DataFrame, rules: str, end_id: int = END_ID) -> Data
     return rows.mapInArrow(each, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens bigint, ids binary")
 
 
-def token_ranks(encoded: DataFrame) -> DataFrame:
+def token_ranks(encoded: DataFrame, kind: str) -> DataFrame:
     """``rank, id, count`` of every id that occurs, the most frequent first."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                new = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
+                new = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(counts))
                 new[:len(counts)] += counts
                 counts = new
         found = np.flatnonzero(counts)
@@ -97,9 +105,9 @@ def _ids_by_rank(ranks: DataFrame) -> np.ndarray:
     return np.array([r["id"] for r in ranks.orderBy("rank").collect()], "<u4")
 
 
-def write_token_files(encoded: DataFrame, target: str) -> None:
-    """Write ``doc_id, n_tokens, ids`` as a token file at ``target``, which must not exist yet."""
-    ranks = token_ranks(encoded)
+def write_token_files(encoded: DataFrame, kind: str, target: str) -> None:
+    """Write ``doc_id, n_tokens, ids``, integers of type ``kind``, as a token file at ``target``, which must not exist yet."""
+    ranks = token_ranks(encoded, kind)
     ranks.coalesce(1).write.parquet(f"{target}/ranks")
     by_rank = _ids_by_rank(ranks)
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
@@ -109,16 +117,16 @@ def write_token_files(encoded: DataFrame, target: str) -> None:
         start = 0
         for batch in batches:
             counts = batch.column("n_tokens").to_numpy()
-            packed = [pack(rank_of[np.frombuffer(ids.as_buffer(), "<u4")]) for ids in batch.column("ids")]
+            packed = [pack(rank_of[np.frombuffer(ids.as_buffer(), kind)]) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("part"), batch.column("doc_id"), pa.array(start + np.cumsum(counts) - counts), batch.column("n_tokens"),
                  pa.array([p[0] for p in packed], pa.binary()), pa.array([p[1] for p in packed], pa.binary())],
                 ["part", "doc_id", "start", "n_tokens", "control", "data"])
             start += int(counts.sum())
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
+    doc_id = encoded.schema["doc_id"].dataType.simpleString()
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").withColumn("part", F.spark_partition_id())
-     .mapInArrow(each, f"part int, doc_id {kind}, start bigint, n_tokens bigint, control binary, data binary")
+     .mapInArrow(each, f"part int, doc_id {doc_id}, start bigint, n_tokens bigint, control binary, data binary")
      .write.option("compression", "zstd").parquet(f"{target}/documents"))
     sums = encoded.sparkSession.read.parquet(f"{target}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
@@ -126,7 +134,10 @@ def write_token_files(encoded: DataFrame, target: str) -> None:
 
 
 def read_token_files(spark: SparkSession, target: str) -> DataFrame:
-    """``doc_id, start, n_tokens, ids`` of every document; ``start`` counts the ids of all documents before it."""
+    """``doc_id, start, n_tokens, ids`` of every document.
+
+    ``start`` counts the ids of all documents before it; ``ids`` are little-endian 32-bit integers.
+    """
     by_rank = _ids_by_rank(spark.read.parquet(f"{target}/ranks"))
     packed = spark.read.parquet(f"{target}/documents")
 
@@ -145,7 +156,8 @@ def read_token_files(spark: SparkSession, target: str) -> DataFrame:
 
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of every document's ids, as read back from the token file written for them."""
-    encoded = stored(encoded_documents(documents(spark, folder), tokenizer_rules(name=TOKENIZER_FILE)), "token-ids")
+    rules = tokenizer_rules(name=TOKENIZER_FILE)
+    encoded = stored(encoded_documents(documents(spark, folder), rules), "token-ids")
     target = new_work_dir(spark, "token-file")
-    write_token_files(encoded, target)
+    write_token_files(encoded, id_type(rules), target)
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
