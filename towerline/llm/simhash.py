@@ -119,7 +119,10 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int
     files = F.explode(F.array(*[F.struct(F.lit(i).alias("file"), F.col("fp").bitwiseAND(F.lit(m)).alias("shared"))
                                 for i, m in enumerate(signed)]))
     shared = (distinct.select("fp", files.alias("_f")).groupBy("_f.file", "_f.shared")
-              .agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1).select("fps"))
+              .agg(F.collect_list("fp").alias("fps"))
+              # Most files of two hold a pair that only shares these blocks.
+              .where((F.size("fps") > 2) | (F.bit_count(F.get("fps", F.lit(0)).bitwiseXOR(F.get("fps", F.lit(1)))) <= max_bits))
+              .select("fps"))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
