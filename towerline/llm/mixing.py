@@ -169,7 +169,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = M
     """
     named = with_copies(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", "text"),
                         mixing_plan(docs, weights, max_copies, seed), seed)
-    return named.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
+    return named.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
 
 
 def document_shares(spark: SparkSession, folder: str) -> DataFrame:
