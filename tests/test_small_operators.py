@@ -52,3 +52,17 @@ def test_upsert_and_append_missing(spark):
     sinks.append_missing(spark, first, target, "k")
     sinks.append_missing(spark, first, target, "k")
     assert spark.read.parquet(target).count() == 3
+
+
+def test_line_break_after_a_value_is_not_ignored(spark):
+    from towerline.functions.expressions import parse_wall_time
+    from towerline.operators.profiles import _rules
+    rows = spark.createDataFrame([("2016-07-01 10:00:00",), ("2016-07-01 10:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_wall_time("t")).collect()] == [False, True]
+    hashes = spark.createDataFrame([("a" * 64,), ("a" * 64 + "\n",)], "subscriber_hash string")
+    assert [r[0] for r in hashes.select(dict(_rules()[:1])["subscriber_hash"]).collect()] == [True, False]
+
+
+def test_rank_of_an_empty_graph(spark):
+    from towerline.operators.graph import pagerank
+    assert pagerank(spark, spark.createDataFrame([], "src string, dst string, weight double")).count() == 0

@@ -14,7 +14,7 @@ SECONDS_PER_LEVEL = 8640
 # Mean Earth radius in kilometres, for great-circle distances.
 EARTH_RADIUS_KM = 6371.0
 
-_WALL_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+_WALL_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

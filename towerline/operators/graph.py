@@ -111,6 +111,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = DAMPING,
     nodes = materialize(edges.select(F.col("src").alias("node"))
                  .unionByName(edges.select(F.col("dst").alias("node"))).distinct())
     n = nodes.count()
+    if not n:
+        return nodes.withColumn("rank", F.lit(0.0))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     links = materialize(edges.join(out_weight, "src")
                  .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_share")))

@@ -158,10 +158,11 @@ def start_daily_moves(ping_stream: DataFrame, calendar: DataFrame, target: str,
                  .withColumn("day", F.to_date("start_time")))
         (timed.write.mode("overwrite").partitionBy("day")
          .parquet(_batch_path(f"{target}/pings", batch_id)))
-        touched = (spark.read.parquet(_batch_path(f"{target}/pings", batch_id))
+        # A batch without a usable ping leaves a folder without files, which has no schema of its own.
+        touched = (spark.read.schema(timed.schema).parquet(_batch_path(f"{target}/pings", batch_id))
                    .select(SUBSCRIBER, "day").distinct())
         days = [r["day"] for r in touched.select("day").distinct().collect()]
-        history = spark.read.parquet(f"{target}/pings").where(F.col("day").isin(days))
+        history = spark.read.schema(_with_batch(timed.schema)).parquet(f"{target}/pings").where(F.col("day").isin(days))
         affected = history.join(touched, [SUBSCRIBER, "day"], "left_semi")
         steps = with_day_type(sequence_pings(affected.drop("day", "batch_id")), calendar)
         (daily_moves_from_steps(steps).drop("last_day")
