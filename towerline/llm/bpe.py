@@ -39,7 +39,9 @@ CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Stands for the word-end mark of a vocabulary; no word holds a line break.
 WORD_END = "\n"
 # Chunks whose tokens a Python worker remembers, twice; about 200 bytes each.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+# Documents whose ids are held at a time.
+ROWS = 256
 
 
 class Remembered:
@@ -240,8 +242,12 @@ def encode_documents(docs: DataFrame, rules: str) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = codec(rules)
         for batch in batches:
-            ids = [known.encode(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                ids = [known.remembered.tokens(text.as_py() or "").view(np.int32) for text in part.column(1)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
 
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(each, f"{_ddl(rows, 'doc_id')}, ids array<int>")
