@@ -103,3 +103,39 @@ def test_trajectory(spark):
     got = [(r["ping_order"], r["base_station"]) for r in
            trajectory(pings, "s1").orderBy("ping_order").collect()]
     assert got == [(1, "A"), (2, "B")]
+
+
+LINE_ENDS = {"lf": ("\n", "\n"), "crlf": ("\r\n", "\r\n"), "mixed": ("\n", "\r\n")}
+
+
+@pytest.mark.parametrize("ends", list(LINE_ENDS))
+@pytest.mark.parametrize("inside", ["\n", "\r\n"])
+def test_line_ends(spark, ends, inside):
+    """Either line end, also mixed in one file, leaves values and record numbers as they are."""
+    odd, even = LINE_ENDS[ends]
+    long_field = "x" * 1_000_000
+    # Made-up station rows.
+    body = (f'1,"a{inside}b"{odd}{even}{odd}2,plain{even}3,"quoted"{odd}4,{even}5,""{odd}'
+            f'"{long_field}"{even}6,{odd},{even}x,7{odd}8,"end{inside}"{even}9,last')
+    root = tempfile.mkdtemp(prefix="towerline-line-ends-")
+    with open(f"{root}/names.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(body)
+    rows = read_feed(spark, FEEDS["station_names"], root).orderBy("record_no").collect()
+    assert [(r["record_no"], r["bs_seq"], r["bs_addr"], r["fields"], r["reason"]) for r in rows] == [
+        (1, 1, f"a{inside}b", 2, None), (2, 2, "plain", 2, None), (3, 3, "quoted", 2, None),
+        (4, 4, None, 2, None), (5, 5, "", 2, None), (6, None, None, 1, "field_count"),
+        (7, 6, None, 2, None), (8, None, None, 2, None), (9, None, "7", 2, "bad_value"),
+        (10, 8, f"end{inside}", 2, None), (11, 9, "last", 2, None)]
+
+
+def test_trailing_separators_count_as_fields(spark):
+    root = tempfile.mkdtemp(prefix="towerline-short-rows-")
+    with open(f"{root}/positions.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("1,2,,\r\n,\r\n,,\n1,2,A,1,2,,\n")
+    rows = read_feed(spark, FEEDS["cell_positions"], root).orderBy("record_no").collect()
+    assert [(r["fields"], r["reason"]) for r in rows] == [(n, "field_count") for n in (4, 2, 3, 7)]
+    root = tempfile.mkdtemp(prefix="towerline-short-tabs-")
+    with open(f"{root}/usage.tsv", "w", encoding="utf-8", newline="") as f:
+        f.write("1\t\t\r\n\t\n\t\t\r\n")
+    rows = read_feed(spark, FEEDS["usage"], root).orderBy("record_no").collect()
+    assert [(r["fields"], r["reason"]) for r in rows] == [(n, "field_count") for n in (3, 2, 3)]

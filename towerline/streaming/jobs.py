@@ -190,7 +190,8 @@ def stream_feed(spark: SparkSession, feed: str, folder: str,
     reader = spark.readStream.schema(feeds.raw_schema(layout)).options(**feeds.csv_options(layout))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(folder).withColumn("file_name", F.col("_metadata.file_name"))
+    files = reader.csv(folder)
+    return files if "file_name" in files.columns else files.withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def start_feed_ingest(feed_stream: DataFrame, feed: str, target: str, rejects: str,
