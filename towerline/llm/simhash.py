@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.llm.tables import documents, stored
+from towerline.operators.broadcast import MAX_BROADCAST_IDS, bounded_broadcast
 from towerline.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -35,6 +36,7 @@ BLOCKS = 8
 HASH_SEED = 42
 # Hashes whose bits are counted at a time, which bounds the memory of one long text.
 HASH_BATCH = 1 << 16
+LINK_BATCH = 1 << 16
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -75,8 +77,9 @@ def linked(members: np.ndarray, max_bits: int) -> list[tuple[int, int, int]]:
     """
     n = len(members)
     differing = int(np.bitwise_or.reduce(members ^ members[0]))
-    planes = {bit: int.from_bytes(np.packbits((members >> np.uint64(bit)) & np.uint64(1) != 0, bitorder="little").tobytes(), "little")
-              for bit in range(64) if differing >> bit & 1}
+    bits = np.unpackbits(members.astype("<u8").view(np.uint8).reshape(n, 8), axis=1, bitorder="little")
+    planes = {bit: int.from_bytes(plane.tobytes(), "little")
+              for bit, plane in enumerate(np.packbits(bits, axis=0, bitorder="little").T) if differing >> bit & 1}
     everyone = (1 << n) - 1
     width = max_bits.bit_length()
     # Counters start so high that they overflow at max_bits + 1 differences.
@@ -118,18 +121,32 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
     files = F.explode(F.array(*[F.struct(F.lit(i).alias("file"), F.col("fp").bitwiseAND(F.lit(m)).alias("shared"))
                                 for i, m in enumerate(signed)]))
-    shared = (distinct.select("fp", files.alias("_f")).groupBy("_f.file", "_f.shared")
-              .agg(F.collect_list("fp").alias("fps"))
-              # Most files of two hold a pair that only shares these blocks.
-              .where((F.size("fps") > 2) | (F.bit_count(F.get("fps", F.lit(0)).bitwiseXOR(F.get("fps", F.lit(1)))) <= max_bits))
-              .select("fps"))
+    filed = distinct.select("fp", files.alias("_f")).select("_f.file", "_f.shared", "fp")
+    # Most fingerprints are alone in their files, so members are counted before any are listed.
+    # Most files of two hold a pair that only shares these blocks.
+    filled = stored(filed.groupBy("file", "shared")
+                    .agg(F.min("fp").alias("low"), F.max("fp").alias("high"), F.count(F.lit(1)).alias("members"))
+                    .where((F.col("members") > 2) | (F.col("members") == 2)
+                           & (F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits)), "fingerprint-files")
+    larger = bounded_broadcast(filled.where(F.col("members") > 2).select("file", "shared"), MAX_BROADCAST_IDS)
+    shared = (filed.join(larger, ["file", "shared"]).groupBy("file", "shared").agg(F.collect_list("fp").alias("fps")).select("fps")
+              .unionByName(filled.where(F.col("members") == 2).select(F.array("low", "high").alias("fps"))))
+
+    def rows(links: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        found = np.array(links, np.uint64).reshape(-1, 3).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, i]) for i in range(3)], ["root", "a", "b"])
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = []
         for batch in batches:
-            for row in batch.column(0):
-                if links := linked(row.values.to_numpy().view(np.uint64), max_bits):
-                    found = np.array(links, np.uint64).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(found[:, i]) for i in range(3)], ["root", "a", "b"])
+            ends = batch.column(0).offsets.to_numpy()
+            members = batch.column(0).values.to_numpy().view(np.uint64)
+            for start, end in pairwise(ends.tolist()):
+                links += linked(members[start:end], max_bits)
+                if len(links) >= LINK_BATCH:
+                    yield rows(links)
+                    links = []
+        yield rows(links)
 
     return shared.mapInArrow(each, "root bigint, a bigint, b bigint")
 
