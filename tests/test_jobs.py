@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from towerline.operators.calendar import sample_calendar
@@ -71,9 +72,39 @@ def test_catalog_merge_rerun(spark, small_dir):
         [(seqs[0], f"  {names[0]} ", "f.csv", 1), (seqs[1], "no such place", "f.csv", 2)],
         "bs_seq int, bs_cat_desc string, file_name string, record_no long")
     first = feed_jobs.apply_categories(spark, base, feed, t.category_weights).collect()
-    assert sinks.latest_version(spark, base) in (1, 2)
+    assert sinks.latest_version(spark, base) == (2 if any(r["changed"] for r in first) else 1)
     version = sinks.latest_version(spark, base)
     second = feed_jobs.apply_categories(spark, base, feed, t.category_weights).collect()
     assert not any(r["changed"] for r in second)
     assert sinks.latest_version(spark, base) == version
     assert len(first) == len(second) == t.cell_catalog.count()
+
+
+def test_write_after_a_half_written_version(spark):
+    base = tempfile.mkdtemp(prefix="towerline-versions-") + "/t"
+    rows = spark.createDataFrame([(1, "a")], "k int, v string")
+    sinks.write_version(spark, rows, base)
+    rows.write.parquet(f"{base}/data/stopped")      # written but never published
+    assert sinks.upsert(spark, spark.createDataFrame([(2, "b")], rows.schema), base, "k") == 2
+    assert sorted(map(tuple, sinks.read_current(spark, base).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_listed_partition_without_rows_is_emptied(spark):
+    target = tempfile.mkdtemp(prefix="towerline-emptied-") + "/t"
+    rows = spark.createDataFrame([(n, d, "01") for n, d in enumerate(["a", "b", "c"])],
+                                 "n int, datelabel string, loadstamp string")
+    keys = ("datelabel", "loadstamp")
+    sinks.overwrite_partitions(rows, target, keys)
+    listed = rows.where("datelabel != 'c'").select(*keys)
+    sinks.overwrite_partitions(rows.where("datelabel = 'a'"), target, keys, listed)
+    left = spark.read.schema(rows.schema).parquet(target).collect()
+    assert sorted(r["datelabel"] for r in left) == ["a", "c"]
+
+
+def test_unreadable_table_is_an_error(spark):
+    folder = tempfile.mkdtemp(prefix="towerline-unreadable-")
+    assert sinks.try_read(spark, folder + "/none") is None
+    with open(folder + "/part-0.parquet", "w", encoding="utf-8") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        sinks.try_read(spark, folder)

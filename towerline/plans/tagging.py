@@ -17,6 +17,7 @@ from towerline import SUBSCRIBER
 from towerline.operators import cells as cell_ops
 from towerline.operators import sequence as seq
 from towerline.operators import tagging as tag_ops
+from towerline.operators.broadcast import MAX_BROADCAST_IDS, bounded_broadcast
 from towerline.operators.calendar import sample_calendar, weekday_calendar
 from towerline.session import new_work_dir
 from towerline.sources import sinks
@@ -108,6 +109,10 @@ def tag_population(spark: SparkSession, pings: DataFrame, cells: DataFrame,
     null_time_path = f"{target}_null_time/run={uuid.uuid4().hex[:12]}"
     null_time.write.parquet(null_time_path)
     null_count = spark.read.parquet(null_time_path).count()
+    done = sinks.try_read(spark, target)
+    if done is not None:
+        tagged = bounded_broadcast(done.select(F.col("mdn").alias("_tagged")).distinct(), MAX_BROADCAST_IDS)
+        pings = pings.join(tagged, F.col(SUBSCRIBER).eqNullSafe(F.col("_tagged")), "left_anti")
     tags = tag_ops.mobility_tags(pings, cells, weights, calendar)
     sinks.append_missing(spark, tags, target, "mdn")
     return TaggingRun(target, null_time_path, null_count)

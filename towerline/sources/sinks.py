@@ -1,16 +1,23 @@
 """Table writers: appends, idempotent appends and versioned upserts.
 
-Tables are folders of Parquet files.  A table that is updated in place keeps
-each state as a ``version=N`` sub-folder; readers take the highest version,
-so a write that stops half-way never damages the current state.
+Tables are folders of Parquet files.  A table that is updated in place writes
+each state to a new folder and then publishes it, as a row of the small table
+``published``.  Readers take the highest published version, so they never see
+a write that stopped half-way, and the next write does not meet its files.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+_PUBLISHED = StructType([StructField("version", LongType()), StructField("folder", StringType())])
+# What Spark reports for a folder that is missing or holds no Parquet file.
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -22,7 +29,9 @@ def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in _NO_TABLE:
+            raise
         return None
 
 
@@ -48,34 +57,49 @@ def append_missing(spark: SparkSession, df: DataFrame, target: str, key: str) ->
     new.write.mode("append").parquet(target)
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are."""
+def overwrite_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...],
+                         listed: DataFrame | None = None) -> None:
+    """Replace the partitions present in ``df``; others stay as they are.
+
+    ``listed`` names further partitions to replace: those without a row in ``df``
+    become empty.
+    """
+    emptied = []
+    existing = None if listed is None else try_read(df.sparkSession, target, df.schema)
+    if existing is not None:
+        folders = existing.select(*partition_by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
+        emptied = (folders.join(F.broadcast(listed), list(partition_by), "left_semi").distinct()
+                   .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect())
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(target))
+    for partition in emptied:
+        df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(partition.folder)
+
+
+def _newest(spark: SparkSession, base: str) -> Row | None:
+    published = try_read(spark, f"{base}/published", _PUBLISHED)
+    return None if published is None else published.orderBy(F.desc("version"), "folder").first()
 
 
 def latest_version(spark: SparkSession, base: str) -> int | None:
-    table = try_read(spark, base)
-    if table is None or "version" not in table.columns:
-        return None
-    row = table.select(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+    newest = _newest(spark, base)
+    return None if newest is None else newest.version
 
 
 def read_current(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest version of a versioned table, without its version column."""
-    version = latest_version(spark, base)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{base}/version={version}")
+    """The newest published version of a versioned table."""
+    newest = _newest(spark, base)
+    return None if newest is None else spark.read.parquet(f"{base}/{newest.folder}")
 
 
 def write_version(spark: SparkSession, df: DataFrame, base: str) -> int:
     """Write ``df`` as the next version of a versioned table; returns its number."""
     version = (latest_version(spark, base) or 0) + 1
-    df.write.mode("errorifexists").parquet(f"{base}/version={version}")
+    folder = f"data/{uuid.uuid4().hex}"
+    df.write.parquet(f"{base}/{folder}")
+    spark.createDataFrame([(version, folder)], _PUBLISHED).coalesce(1).write.mode("append").parquet(f"{base}/published")
     return version
 
 
