@@ -36,6 +36,9 @@ CASES = [
     (mobility, "traffic_by_place_category", mobility_sql.TRAFFIC_BY_PLACE_CATEGORY_SQL),
     (mobility, "profile_rejects", usage_sql.PROFILE_REJECTS_SQL),
     (usage, "manifest_rejects", usage_sql.MANIFEST_REJECTS_SQL),
+    (usage, "load_gaps", usage_sql.LOAD_GAPS_SQL),
+    (mobility, "site_audience", usage_sql.SITE_AUDIENCE_SQL),
+    (mobility, "commute_flows", mobility_sql.COMMUTE_FLOWS_SQL),
     (mobility, "category_flow_matrix", mobility_sql.CATEGORY_FLOW_MATRIX_SQL),
 ]
 

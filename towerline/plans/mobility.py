@@ -155,3 +155,15 @@ def category_flow_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily moves between place categories: the category-level view of station flows."""
     t = Tables(spark, base_dir)
     return ops.category_flow_matrix(sequence_pings(t.pings, t.cell_catalog, t.category_weights))
+
+
+def commute_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The region's commuting matrix: subscribers by home and work station."""
+    t = Tables(spark, base_dir)
+    return ops.commute_flows(t.pings, t.cell_positions)
+
+
+def site_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which gender and age groups each site attracts more or less than web users overall."""
+    t = Tables(spark, base_dir)
+    return prof.site_audience(t.userflow, prof.profile_labels(t.profiles))

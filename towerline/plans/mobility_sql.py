@@ -145,3 +145,10 @@ flows AS (
 SELECT day, CAST(prev_cat AS INTEGER) AS from_category, CAST(cat AS INTEGER) AS to_category,
   count(*) AS moves, count(DISTINCT sub) AS subscribers
 FROM flows WHERE moved GROUP BY 1, 2, 3"""
+
+COMMUTE_FLOWS_SQL = f"""WITH {STATION_POSITIONS_CTE},
+hw AS ({HOME_WORK_STATIONS_SQL})
+SELECT home_station, work_station, count(*) AS subscribers,
+  round(any_value({_km('h.lat', 'h.lon', 'w.lat', 'w.lon')}), 3) AS km
+FROM hw LEFT JOIN positions h ON home_station = h.base_station LEFT JOIN positions w ON work_station = w.base_station
+WHERE home_station IS NOT NULL AND work_station IS NOT NULL GROUP BY home_station, work_station"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from towerline.operators import usage as ops
+from towerline.operators.calendar import date_spine
 from towerline.session import new_work_dir
 from towerline.sources import manifest as mf
 from towerline.sources import sinks
@@ -18,6 +19,8 @@ from towerline.sources.tables import Tables
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# The regular loads of a day; later ones bring late rows only.
+LOAD_SLOTS = ("01", "02", "03", "04")
 
 
 def usage_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def extract_usage(spark: SparkSession, usage: DataFrame, cohort: DataFrame,
     pairs = mf.listed_pairs(spark.read.parquet(manifest_path))
     scanned = mf.select_partitions(usage, pairs)
     result = ops.cohort_usage(scanned, cohort)
-    sinks.overwrite_partitions(result, target, mf.PARTITION_COLUMNS)
+    sinks.overwrite_partitions(result, target, mf.PARTITION_COLUMNS, pairs)
     return ExtractionRun(target, manifest_path)
 
 
@@ -151,3 +154,18 @@ def approx_bytes_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def manifest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Manifest lines that name no partition, with their text, for the operator to fix."""
     return mf.rejected_lines(Tables(spark, base_dir).manifest_lines)
+
+
+def load_gaps(spark: SparkSession, base_dir: str, first_day: str = "20160701", last_day: str = "20160731") -> DataFrame:
+    """Usage and ping rows of every day and load slot, so that missing loads show before an extraction."""
+    t = Tables(spark, base_dir)
+    slots = date_spine(spark, first_day, last_day).select(
+        F.col("day_label").alias("datelabel"), F.explode(F.array(*map(F.lit, LOAD_SLOTS))).alias("loadstamp"))
+
+    def rows_of(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy(*mf.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias(name))
+
+    counted = (slots.join(rows_of(t.userflow, "usage_rows"), list(mf.PARTITION_COLUMNS), "left")
+               .join(rows_of(t.pings, "ping_rows"), list(mf.PARTITION_COLUMNS), "left")
+               .na.fill(0, ["usage_rows", "ping_rows"]))
+    return counted.withColumn("gap", (F.col("usage_rows") == 0) | (F.col("ping_rows") == 0))

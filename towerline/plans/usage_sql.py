@@ -217,3 +217,22 @@ SELECT * FROM r WHERE failed_rule IS NOT NULL"""
 
 MANIFEST_REJECTS_SQL = f"""WITH {MANIFEST_CTE}
 SELECT m.line_no, l.line FROM manifest m JOIN manifest_lines l USING (line_no) WHERE NOT m.valid"""
+
+
+LOAD_GAPS_SQL = """
+WITH s AS (
+  SELECT strftime(d, '%Y%m%d') AS datelabel, loadstamp
+  FROM generate_series(DATE '2016-07-01', DATE '2016-07-31', INTERVAL 1 DAY) g(d),
+    (VALUES ('01'), ('02'), ('03'), ('04')) l(loadstamp)),
+c AS (
+  SELECT *, (SELECT count(*) FROM userflow u WHERE u.datelabel = s.datelabel AND u.loadstamp = s.loadstamp) AS usage_rows,
+    (SELECT count(*) FROM pings p WHERE p.datelabel = s.datelabel AND p.loadstamp = s.loadstamp) AS ping_rows FROM s)
+SELECT *, usage_rows = 0 OR ping_rows = 0 AS gap FROM c"""
+
+SITE_AUDIENCE_SQL = f"""WITH {VALID_PROFILES_CTE},
+v AS (SELECT DISTINCT site, mdn, gender, band FROM userflow u JOIN labels l ON u.mdn = l.subscriber_hash
+  WHERE site IS NOT NULL),
+a AS (SELECT gender, band, count(DISTINCT mdn) / (SELECT count(DISTINCT mdn) FROM v) AS usual FROM v GROUP BY ALL),
+g AS (SELECT site, gender, band, count(*) AS subscribers FROM v GROUP BY ALL),
+s AS (SELECT *, subscribers / sum(subscribers) OVER (PARTITION BY site) AS share FROM g)
+SELECT s.*, share / usual AS affinity FROM s JOIN a USING (gender, band)"""
