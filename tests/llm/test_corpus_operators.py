@@ -15,7 +15,7 @@ from towerline.llm import bpe, exact, languages, lines, mixing, pages, personal_
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, key string, size int"
 ODD = [None, "", " \n\t ", "One", "one", "a b\t\tc\n\n d  ", "don't we'll 'S", "ΑΣ ΟΔΟΣ é", "x\x1cy !\x1c!", "<|endoftext|>a <|endoftext|>",
-       "日本語 テスト 👩‍👩‍👧", "½ ² ٣ 12345", "word " * 3000]
+       "日本語 テスト 👩‍👩‍👧", "Élevé Straße ÿ×÷ª DŽ ǅ İ e\u0301té naïve,", "½ ² ٣ 12345", "word " * 3000]
 
 
 def _texts():

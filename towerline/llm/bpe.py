@@ -14,6 +14,7 @@ tokenizer file's own rules, and words seen before are looked up.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -36,6 +37,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # can be cut there and encoded part by part.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# A chunk of these letters is one word under every tokenizer here, spelt letter by letter.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN = re.compile(f" ?[{LETTERS}]+")
 # Stands for the word-end mark of a vocabulary; no word holds a line break.
 WORD_END = "\n"
 # Chunks whose tokens a Python worker remembers, twice; about 200 bytes each.
@@ -54,24 +58,19 @@ class Remembered:
 
     def tokens(self, text: str) -> np.ndarray:
         chunks = CHUNK.findall(text)
-        known = dict.fromkeys(chunks)
-        newer, older, missing = self.newer, self.older, []
-        for chunk in known:
-            found = newer.get(chunk)
+        newer, older = self.newer, self.older
+        missing = []
+        for chunk in set(chunks).difference(newer):
+            found = older.get(chunk)
             if found is None:
-                found = older.get(chunk)
-                if found is None:
-                    missing.append(chunk)
-                    continue
+                missing.append(chunk)
+            else:
                 newer[chunk] = found
-            known[chunk] = found
-        if missing:
-            fresh = {chunk: array("I", ids).tobytes() for chunk, ids in zip(missing, self.encode(missing), strict=True)}
-            known.update(fresh)
-            newer.update(fresh)
+        for chunk, ids in zip(missing, self.encode(missing), strict=True):
+            newer[chunk] = array("I", ids).tobytes()
         if len(newer) > self.most:
             self.newer, self.older = {}, newer
-        return np.frombuffer(b"".join(map(known.__getitem__, chunks)), np.uint32)
+        return np.frombuffer(b"".join(map(newer.__getitem__, chunks)), np.uint32)
 
 
 class Automaton:
@@ -173,8 +172,11 @@ class Codec:
         self.special = {t.content: i for i, t in added.items()}
         # Special tokens are found in the raw text, the longest first.
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if added else None
-        self.word_tokens = lru_cache(maxsize=REMEMBERED)(word_tokens)
+        self.word_tokens = word_tokens
         self.remembered = Remembered(self._chunks)
+        # How each letter and the space before a word are written in words; empty if a special token could hide in letters.
+        plain = [] if any(map(PLAIN.fullmatch, self.special)) else re.findall(f"[ {LETTERS}]", "".join(map(chr, range(256))))
+        self.spelling = {ord(c): "".join(word for word, _ in self._words(self._clean(c))) for c in plain}
 
     def _words(self, part: str) -> list[tuple[str, tuple[int, int]]]:
         return self.library.pre_tokenizer.pre_tokenize_str(part)
@@ -183,6 +185,13 @@ class Codec:
         return self.library.normalizer.normalize_str(part) if self.library.normalizer else part
 
     def _chunks(self, chunks: list[str]) -> Iterator[list[int]]:
+        """The tokens of each chunk.  Only chunks with more than plain letters have to be cleaned and split."""
+        plain = [bool(self.spelling and PLAIN.fullmatch(chunk)) for chunk in chunks]
+        others = self._split([chunk for chunk, letters in zip(chunks, plain, strict=True) if not letters])
+        for chunk, letters in zip(chunks, plain, strict=True):
+            yield self.word_tokens(chunk.translate(self.spelling)) if letters else next(others)
+
+    def _split(self, chunks: list[str]) -> Iterator[list[int]]:
         """The tokens of each chunk.  Chunks are cleaned and split together where they still come apart afterwards."""
         together = self._clean("".join(chunks))
         parts = CHUNK.findall(together)
@@ -219,10 +228,16 @@ class Codec:
         return self.library.decoder.decode(list(labels)) if self.library.decoder else " ".join(labels)
 
 
+def lasting(built: Codec) -> Codec:
+    """``built``, whose tables the garbage collector no longer visits, as a worker keeps them to its end."""
+    gc.freeze()
+    return built
+
+
 @lru_cache(maxsize=2)
 def codec(rules: str) -> Codec:
     """The codec of a tokenizer file's content; a Python worker builds it once."""
-    return Codec(rules)
+    return lasting(Codec(rules))
 
 
 def tokenizer_rules(path: str | None = None, name: str = TOKENIZER_FILE) -> str:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from towerline.llm.bpe import Codec, tokenizer_rules
+from towerline.llm.bpe import Codec, lasting, tokenizer_rules
 from towerline.llm.tables import documents, stored
 from towerline.session import new_work_dir
 
@@ -58,7 +58,7 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 def _codec(rules: str) -> Codec:
     """Splits texts by the tokenizer file's rules and leaves each new word to the library."""
     model = Tokenizer.from_str(rules).model
-    return Codec(rules, lambda word: [token.id for token in model.tokenize(word)])
+    return lasting(Codec(rules, lambda word: [token.id for token in model.tokenize(word)]))
 
 
 def id_type(rules: str) -> str:
