@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from towerline.operators.calendar import date_spine
 from towerline.sources import sinks
-from towerline.sources.manifest import parse_manifest, read_manifest_text
+from towerline.sources.manifest import PARTITION_COLUMNS, parse_manifest, read_manifest_text, select_partitions
 
 
 def test_date_spine(spark):
@@ -36,8 +36,24 @@ def test_conform(spark):
     target = StructType([StructField("a", LongType()), StructField("b", StringType()),
                          StructField("c", IntegerType())])
     df = spark.createDataFrame([("1", "x", "extra"), ("oops", None, "y")], "a string, b string, d string")
-    rows = sinks.conform(df, target).collect()
-    assert [tuple(r) for r in rows] == [(1, "x", None), (None, None, None)]
+    rows, rejects = sinks.conform(df, target)
+    assert [tuple(r) for r in rows.collect()] == [(1, "x", None)]
+    assert [tuple(r) for r in rejects.collect()] == [("oops", None, "y", ["a"])]
+
+
+def test_long_manifest_prunes_and_keeps_pairs(spark):
+    target = tempfile.mkdtemp(prefix="towerline-pairs-") + "/t"
+    rows = spark.range(4000).selectExpr("id", "cast(id % 40 as string) datelabel", "cast(id % 50 as string) loadstamp")
+    sinks.append(rows, target, PARTITION_COLUMNS)
+    # All 200 partitions that occur, each in one file.
+    assert spark.read.parquet(target).select("_metadata.file_path").distinct().count() == 200
+    table = spark.read.schema(rows.schema).parquet(target)
+    pairs = spark.range(2000).selectExpr("cast(id % 20 as string) datelabel", "cast(id div 20 as string) loadstamp").where("loadstamp != '7'")
+    found = select_partitions(table, pairs)
+    assert sorted(r.id for r in found.collect()) == [i for i in range(4000) if i % 40 < 20 and i % 50 != 7]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "datelabel" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert select_partitions(table, pairs.limit(0)).count() == 0
 
 
 def test_upsert_and_append_missing(spark):

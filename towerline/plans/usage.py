@@ -107,7 +107,7 @@ def usage_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct usage records, written with the same partitioning and read back."""
     target = f"{new_work_dir(spark, 'usage_dedupe')}/usage"
     deduped = ops.usage_dedupe(Tables(spark, base_dir).userflow)
-    deduped.write.partitionBy(*mf.PARTITION_COLUMNS).parquet(target)
+    sinks.append(deduped, target, mf.PARTITION_COLUMNS)
     return spark.read.schema(deduped.schema).parquet(target).select(*deduped.columns)
 
 

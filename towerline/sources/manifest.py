@@ -1,23 +1,19 @@
 """Partition manifests: lines such as ``datelabel=20160726/loadstamp=01``.
 
 Values are taken by position, whatever the key names say.  The manifest is a
-short list, so its valid pairs are turned into literal predicates that reach
+short list, so its days and load stamps are turned into literal predicates that reach
 the Parquet scan (partition pruning for a partitioned table, row-group
 skipping otherwise).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerline.operators.broadcast import bounded_broadcast
 
 PARTITION_COLUMNS = ("datelabel", "loadstamp")
-# Beyond this many listed pairs the filter becomes a broadcast semi-join.
-MAX_LITERAL_PAIRS = 1_000
 
 
 def _after_first_equals(segment: Column) -> Column:
@@ -64,16 +60,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def select_partitions(table: DataFrame, pairs: DataFrame) -> DataFrame:
     """Rows of ``table`` whose (datelabel, loadstamp) is one of ``pairs``, as a pair.
 
-    A short list becomes an OR of literal pair predicates, which Spark pushes
-    into the scan; a long one becomes a broadcast semi-join.
+    The listed days and load stamps become literal predicates, which Spark pushes
+    into the scan; a semi-join then keeps the listed pairs among them.
     """
-    listed = pairs.limit(MAX_LITERAL_PAIRS + 1).collect()
-    if len(listed) <= MAX_LITERAL_PAIRS:
-        if not listed:
-            return table.where(F.lit(False))
-        conditions = [(F.col("datelabel") == d) & (F.col("loadstamp") == s) for d, s in listed]
-        return table.where(reduce(lambda a, b: a | b, conditions))
-    return table.join(bounded_broadcast(pairs), list(PARTITION_COLUMNS), "left_semi")
+    listed = pairs.agg(*[F.collect_set(c).alias(c) for c in PARTITION_COLUMNS]).first()
+    for name in PARTITION_COLUMNS:
+        table = table.where(F.col(name).isin(listed[name]))
+    return table.join(bounded_broadcast(pairs), list(PARTITION_COLUMNS), "left_semi").select(*table.columns)
 
 
 def read_manifest_text(spark, path: str) -> DataFrame:

@@ -35,12 +35,20 @@ def try_read(spark: SparkSession, path: str, schema: StructType | None = None) -
         return None
 
 
+def by_partition(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """``df`` with the rows of each table partition in few tasks, and so in few files.
+
+    Adaptive execution splits large partitions and puts small ones together.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def append(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append rows to a table without deduplication."""
-    writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+        by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode("append").parquet(target)
 
 
 def append_missing(spark: SparkSession, df: DataFrame, target: str, key: str) -> None:
@@ -70,7 +78,7 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by: tuple[str, ..
         folders = existing.select(*partition_by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
         emptied = (folders.join(F.broadcast(listed), list(partition_by), "left_semi").distinct()
                    .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect())
-    (df.write.mode("overwrite")
+    (by_partition(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(target))
@@ -119,17 +127,20 @@ def upsert(spark: SparkSession, updates: DataFrame, base: str, key: str) -> int:
     return write_version(spark, merged, base)
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
+def conform(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """Match columns to a target schema by name and convert them to its types.
 
-    Columns the target lacks are dropped; target columns missing from ``df``
-    are null.  Values that do not convert become null instead of failing.
+    Returns the converted rows, and the rows of ``df`` with a value that does not
+    convert, unchanged and with the names of those columns in ``not_converted``.
+    Columns the target lacks are dropped; target columns missing from ``df`` are null.
     """
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(f.name).try_cast(f.dataType) if f.name in present
-         else F.lit(None).cast(f.dataType)).alias(f.name)
+    present = [f for f in schema.fields if f.name in df.columns]
+    failed = F.array_compact(F.array(F.lit(None).cast("string"), *[
+        F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), F.lit(f.name)) for f in present]))
+    converted = df.where(F.size(failed) == 0).select(*[
+        (F.col(f.name).try_cast(f.dataType) if f in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields])
+    return converted, df.where(F.size(failed) > 0).withColumn("not_converted", failed)
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],

@@ -15,7 +15,7 @@ from towerline.operators.sequence import sequence_pings
 from towerline.operators.tagging import daily_moves_from_steps
 from towerline.operators.usage import USAGE_KEYS, cohort_usage
 from towerline.sources import feeds
-from towerline.sources.sinks import try_read
+from towerline.sources.sinks import by_partition, try_read
 
 # Pings dated more than this many days before their load day are dropped.
 MAX_PING_DELAY_DAYS = 1
@@ -50,7 +50,7 @@ def start_cohort_usage(usage_stream: DataFrame, cohort: DataFrame, target: str,
     sums = cohort_usage(usage_stream, cohort)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").partitionBy("datelabel", "loadstamp")
+        (by_partition(batch, ("datelabel", "loadstamp")).write.mode("overwrite").partitionBy("datelabel", "loadstamp")
          .parquet(_batch_path(target, batch_id)))
 
     return (sums.writeStream.outputMode("update").foreachBatch(each)
@@ -156,7 +156,7 @@ def start_daily_moves(ping_stream: DataFrame, calendar: DataFrame, target: str,
         timed = (batch.where(F.col(SUBSCRIBER).isNotNull() & F.col("start_time").isNotNull())
                  .select(SUBSCRIBER, "start_time", "base_station", "sector")
                  .withColumn("day", F.to_date("start_time")))
-        (timed.write.mode("overwrite").partitionBy("day")
+        (by_partition(timed, ("day",)).write.mode("overwrite").partitionBy("day")
          .parquet(_batch_path(f"{target}/pings", batch_id)))
         # A batch without a usable ping leaves a folder without files, which has no schema of its own.
         touched = (spark.read.schema(timed.schema).parquet(_batch_path(f"{target}/pings", batch_id))
