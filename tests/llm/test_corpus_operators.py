@@ -183,6 +183,23 @@ def test_repeated_lines(spark, empty):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def _left(spark, texts):
+    rows = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    return [r["doc_id"] for r in sorted(rows) if r["text"]]
+
+
+def test_slightly_changed_lines_of_all_lengths(spark):
+    rng = random.Random(8)
+    texts = []
+    for size in (8, 20, 30, 50) * 10:
+        words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(size)]
+        texts.append(" ".join(words))
+        for i in rng.sample(range(size), size // 8):
+            words[i] = "".join(rng.choices("klmnop", k=6))
+        texts.append(" ".join(words))
+    assert len(_left(spark, texts)) <= 41
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
