@@ -200,6 +200,12 @@ def test_slightly_changed_lines_of_all_lengths(spark):
     assert len(_left(spark, texts)) <= 41
 
 
+def test_repeated_lines_without_spaces(spark):
+    rng = random.Random(9)
+    line = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60))
+    assert _left(spark, [line, "短い行", line, "短い行", f"{line[:30]}新{line[31:]}"]) == [0, 1, 3]
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
