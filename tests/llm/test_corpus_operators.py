@@ -206,6 +206,21 @@ def test_repeated_lines_without_spaces(spark):
     assert _left(spark, [line, "短い行", line, "短い行", f"{line[:30]}新{line[31:]}"]) == [0, 1, 3]
 
 
+def test_lines_are_compared_beyond_the_first_of_their_group(spark):
+    # All have the same words; only the last two of each five are in nearly the same order.
+    rng = random.Random(10)
+    texts, close = [], []
+    for _ in range(6):
+        blocks = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(6)) for _ in range(8)]
+        for _ in range(4):
+            texts.append(" ".join(rng.sample(blocks, 8)))
+        words = texts[-1].split()
+        words[3], words[4] = words[4], words[3]
+        close.append(len(texts))
+        texts.append(" ".join(words))
+    assert _left(spark, texts) == [i for i in range(len(texts)) if i not in close]
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
