@@ -234,6 +234,7 @@ def test_edit_distance():
     for _ in range(500):
         a, b = ("".join(rng.choices("abc", k=rng.randint(0, 12))) for _ in range(2))
         assert lines.edit_distance(a, b) == plain(a, b)
+        assert (lines.edit_distance(a, b, 3) <= 3) == (plain(a, b) <= 3)
 
 
 def test_main_text():
@@ -244,6 +245,13 @@ def test_main_text():
     assert [pages.main_text(p) for p in (None, "", "<p>", "<!-- x", "<script>x")] == [""] * 5
 
 
+def test_main_text_in_several_blocks():
+    parts = [[f"Part {part} paragraph {i} " + "of plain words " * (20 - 4 * part) for i in range(10)] for part in range(2)]
+    divs = "".join(f"<div>{''.join(f'<p>{text}</p>' for text in part)}</div>" for part in parts)
+    page = f"<html><body><nav><a href='/'>Home</a></nav><h1>Title</h1>{divs}<div><a href='/a'>More</a> <a href='/b'>Next</a></div></body></html>"
+    assert pages.main_text(page).split("\n\n") == ["Title", *(text.strip() for part in parts for text in part)]
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers; the card number only passes the check digit.
     number = next(f"411111111111{i}" for i in range(1000, 9999) if personal_data._passes_luhn(f"411111111111{i}"))

@@ -4,7 +4,9 @@ A page is read into a tree without scripts, menus, adverts, forms, comments and
 that their tag or class name marks as no article.  Every node then gets a text density:
 characters per tag, raised where few of them are in links.  The node whose children's densities
 sum highest holds the article.  Its ancestors belong to it as long as their density is no
-lower than the threshold, the density of the page's body.  Lists of links inside it go.
+lower than that of the page's body.  So do blocks beside it that are at least half as dense as its own parts or
+as the nodes above it, with what stands between them and the headings before them.  Lists of links
+inside it go.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 from towerline.sources.tables import read_table
 
+# Blocks beside the article belong to it if they have this share of the density of its parts.
+SIBLING_SHARE = 0.5
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>|<[!?/][^>]*+>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template"}
@@ -35,6 +39,7 @@ _NO_ARTICLE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav\w*|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 
 
@@ -110,8 +115,8 @@ class Page:
                 self.tags[up] += 1
                 self.pieces.append((up, self.block, " "))
             return
-        names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
         inside = any(self.tag[i] in ("article", "main") for i in self.open)
+        names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
         self.tag.append(name)
         self.parent.append(up)
         self.last.append(0)
@@ -133,6 +138,21 @@ class Page:
         base = log(chars / max(1, chars - links) * links + link_share * chars + e)
         return chars / tags * max(0.0, log(max(1.0, chars / max(1, links) * tags / max(1, self.link_tags[i])))) / max(1.0, base)
 
+    def _with_siblings(self, best: int, body: int, density: list[float], least: float) -> tuple[int, int]:
+        """The first and last node of the article in ``best`` and the blocks beside it or above that belong to it."""
+        first, last = best, self.last[best]
+        while best > body:
+            up = self.parent[best]
+            beside = [i for i in range(up + 1, self.last[up] + 1) if self.parent[i] == up and not self.skipped[i]]
+            dense = [i for i in beside if i == best or self.tag[i] in _BLOCKS and density[i] >= SIBLING_SHARE * least]
+            start = beside.index(dense[0])
+            if len(dense) > 1 or up == body:
+                while start and self.tag[beside[start - 1]] in _HEADINGS:
+                    start -= 1
+            first, last = min(first, beside[start]), max(last, self.last[dense[-1]])
+            best = up
+        return first, last
+
     def main_text(self) -> str:
         share = self.link_chars[0] / max(1, self.chars[0])
         density = [0.0 if self.skipped[i] else self.density(i, share) for i in range(len(self.tag))]
@@ -141,20 +161,25 @@ class Page:
             sums[self.parent[i]] += density[i]
         best = max(range(len(sums)), key=sums.__getitem__)
         body = next((i for i, tag in enumerate(self.tag) if tag == "body"), 0)
+        parts = [density[i] for i in range(best + 1, self.last[best] + 1) if self.parent[i] == best and density[i]]
+        least, up = sum(parts) / len(parts) if parts else density[best], best
+        while up > body:
+            least, up = min(least, density[up]), self.parent[up]
         while best not in (0, body) and self.parent[best] not in (0, body) and density[self.parent[best]] >= density[body]:
             best = self.parent[best]
         while self.tag[best] not in _BLOCKS:
             best = self.parent[best]
-        dropped = {i for i in range(best + 1, self.last[best] + 1)
-                   if self.tag[i] in ("ul", "ol", "div", "section", "table") and self.link_tags[i] > 1
+        first, last = self._with_siblings(best, body, density, least)
+        dropped = {i for i in range(first, last + 1) if i != best
+                   and self.tag[i] in ("ul", "ol", "div", "section", "table") and self.link_tags[i] > 1
                    and self.link_chars[i] * 2 > self.chars[i]}
         blocks: dict[int, list[str]] = {}
-        for node, block, text in self.pieces:
-            if best <= node <= self.last[best]:
-                while dropped and node > best and node not in dropped:
-                    node = self.parent[node]
-                if node not in dropped:
-                    blocks.setdefault(block, []).append(text)
+        inside = [i for i, (node, _, _) in enumerate(self.pieces) if first <= node <= last]
+        for node, block, text in self.pieces[inside[0]:inside[-1] + 1] if inside else ():
+            while dropped and node > first and node not in dropped:
+                node = self.parent[node]
+            if node not in dropped:
+                blocks.setdefault(block, []).append(text)
         texts = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n\n".join(filter(None, texts))
 
