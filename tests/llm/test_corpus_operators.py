@@ -252,6 +252,14 @@ def test_main_text_in_several_blocks():
     assert pages.main_text(page).split("\n\n") == ["Title", *(text.strip() for part in parts for text in part)]
 
 
+def test_main_text_keeps_parts_named_after_their_titles():
+    text = "Plain words of the article. " * 10
+    page = (f'<body><article><p>{text}</p><h2 id="social-and-economic-impact">Impact</h2><section id="related-work"><p>First {text}</p></section>'
+            f'<section id="naval-history" class="share-of-trade"><p>Second {text}</p></section><div class="share">Send this</div></article></body>')
+    found = pages.main_text(page)
+    assert all(part in found for part in ("Impact", "First", "Second")) and "Send" not in found
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers; the card number only passes the check digit.
     number = next(f"411111111111{i}" for i in range(1000, 9999) if personal_data._passes_luhn(f"411111111111{i}"))

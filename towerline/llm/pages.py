@@ -25,7 +25,7 @@ from towerline.sources.tables import read_table
 # Blocks beside the article belong to it if they have this share of the density of its parts.
 SIBLING_SHARE = 0.5
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+)>|<[!?/][^>]*+>""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _RAW = {"script", "style", "textarea", "title", "iframe", "noscript", "template"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt",
@@ -36,9 +36,11 @@ _SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
              "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 _NO_ARTICLE = {"aside", "button", "dialog", "fieldset", "footer", "form", "head", "menu", "nav", "select", "svg"}
 _NO_ARTICLE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav\w*|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav(?:bar|box|igation|links?|menu)?|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
+# In an article, names are often made from its titles, so there only these whole class names tell.
+_NO_ARTICLE_CLASSES = re.compile(_NO_ARTICLE_NAMES.pattern.replace(r"[\s_-]", r"\s"), re.I)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 
@@ -116,14 +118,16 @@ class Page:
                 self.pieces.append((up, self.block, " "))
             return
         inside = any(self.tag[i] in ("article", "main") for i in self.open)
-        names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
+        titled = inside or name in _HEADINGS
+        names = " ".join(next(filter(None, m[1:]), "") for m in _NAMES.findall(attributes)
+                         if not titled or m[0].lower() != "id") if attributes else ""
         self.tag.append(name)
         self.parent.append(up)
         self.last.append(0)
         self.linked.append(self.linked[up] or name == "a")
         self.skipped.append(
             self.skipped[up] or name in _NO_ARTICLE or name in _RAW or "hidden" in attributes.lower().split()
-            or (name not in ("html", "body", "article", "main") and bool(_NO_ARTICLE_NAMES.search(names)))
+            or (name not in ("html", "body", "article", "main") and bool((_NO_ARTICLE_CLASSES if titled else _NO_ARTICLE_NAMES).search(names)))
             or (not inside and (name == "header" or bool(_HEADER_NAMES.search(names)))))
         for counts in (self.chars, self.tags, self.link_chars, self.link_tags, self.own):
             counts.append(0)
