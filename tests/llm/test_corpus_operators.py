@@ -271,6 +271,19 @@ def test_personal_data_patterns():
     assert personal_data.personal_spans(None, [0.0] * 9) == ([], [])
 
 
+def test_repeated_numbers_in_groups():
+    # Made-up numbers; the card number only passes the check digit.
+    weights = [0.0] * 8 + [2.0]
+    card = next(f"4111 1111 {i} {j}" for i in range(2000, 2010) for j in range(3000, 3010) if personal_data._passes_luhn(f"41111111{i}{j}"))
+    for text, repeats in (("Call +44 20 7946 0958 now, or just 20 7946 0958 here.", ["20 7946 0958"]),
+                          (f"Card {card}; it starts with 4111 1111 and ends in {card[10:]}.", ["4111 1111", card[10:]])):
+        base, mentions = personal_data.personal_spans(text, weights)
+        assert len(base) == 1 and [text[a:b] for _, a, b in mentions] == repeats
+    # Without any match, a number's form alone can tell.
+    text = "Ring 7946 0958 today. Again: 7946 0958"
+    assert [text[a:b] for _, a, b in personal_data.personal_spans(text, [0.0, 4.0] + [0.0] * 6 + [1.0])[1]] == ["7946 0958"] * 2
+
+
 def test_word_statistics_and_rules(spark, docs, empty):
     got = {r["doc_id"]: r for r in quality.word_statistics(docs).collect()}
     for i, text in enumerate(_texts()):

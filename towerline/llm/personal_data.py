@@ -2,7 +2,8 @@
 
 Patterns find e-mail and IP addresses, card and phone numbers.  A document often repeats such
 data in a form that no pattern knows, for example a phone number without its country code.  A skip-chain
-conditional random field finds those repeats.  Its nodes are the words with a digit or an @.
+conditional random field finds those repeats.  Its nodes are the words with a digit or an @; groups
+of digits that can be one number are one node.
 Neighbouring words share a potential, and so do distant words with the same digits or
 letters.  Words inside a pattern's match are known to be personal; loopy message passing
 spreads that to the others.  Those that are personal with high probability become
@@ -33,8 +34,10 @@ PROBABILITY = 0.9
 ROUNDS = 20
 # Words further apart than this do not influence each other as neighbours.
 NEAR = 40
-# Repeats are told by the last digits of a number, or by all letters of a word, if it has so many.
+# Repeats are told by the first or last digits of a number, or by all letters of a word, if it has so many.
 LEAST_DIGITS, LEAST_LETTERS = 7, 6
+# No number has more digits than a card's.
+MOST_DIGITS = 19
 # The field of a word that is known to be personal.
 KNOWN = 8.0
 
@@ -45,6 +48,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"\S+")
+_NODE = re.compile(r"[0-9@]")
+_GROUP = re.compile(r"[+(]*[0-9][0-9().-]*")
 
 Span = tuple[str, int, int]
 
@@ -86,6 +91,38 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
+def _words(text: str, covered: list[tuple[int, int]]) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of each word with a digit or an @, and whether a pattern's match covers it.
+
+    Groups of digits with one character between them are one word, unless they have too many digits for a
+    number or a match ends between them.
+    """
+    run: list[tuple[int, int, int]] = []  # start, end, number of the match or -1
+
+    def joined() -> Iterator[tuple[int, int, bool]]:
+        if len(run) > 1 and len(_digits(text[run[0][0]:run[-1][1]])) <= MOST_DIGITS:
+            yield run[0][0], run[-1][1], run[0][2] >= 0
+        else:
+            yield from ((start, end, match >= 0) for start, end, match in run)
+
+    at = 0
+    for found in _WORD.finditer(text):
+        if not _NODE.search(found[0]):
+            continue
+        word = found[0].strip(".,;:!?()[]{}<>\"'")
+        start = found.start() + found[0].index(word)
+        end = start + len(word)
+        while at < len(covered) and covered[at][1] <= start:
+            at += 1
+        match = at if at < len(covered) and covered[at][0] < end else -1
+        if not (run and _GROUP.fullmatch(word) and _GROUP.fullmatch(text, *run[-1][:2]) and match == run[-1][2]
+                and text[run[-1][1]:start] in (" ", "\xa0", ") ", " (")):
+            yield from joined()
+            run = []
+        run.append((start, end, match))
+    yield from joined()
+
+
 class Field:
     """The words of a document that may be personal, with their links."""
 
@@ -97,29 +134,22 @@ class Field:
         self.near: list[tuple[int, int]] = []
         self.alike: list[tuple[int, int]] = []
         latest: dict[str, int] = {}
-        at = 0
-        for found in _WORD.finditer(text):
-            word = found[0].strip(".,;:!?()[]{}<>\"'")
+        for start, end, known in _words(text, covered):
+            word = text[start:end]
             digits = _digits(word)
-            if not digits and "@" not in word:
-                continue
-            start = found.start() + found[0].index(word)
-            end = start + len(word)
-            while at < len(covered) and covered[at][1] <= start:
-                at += 1
             i = len(self.words)
             letters = sum(map(str.isalpha, word))
             self.words.append((start, end))
-            self.known.append(at < len(covered) and covered[at][0] < end)
+            self.known.append(known)
             self.forms.append((1, len(digits) >= LEAST_DIGITS, "@" in word, "+" in word, "." in word, letters > 0, letters > len(digits)))
             if i and start - self.words[i - 1][1] <= NEAR:
                 self.near.append((i - 1, i))
             plain = "".join(filter(str.isalnum, word)).lower()
-            key = digits[-LEAST_DIGITS:] if len(digits) >= LEAST_DIGITS and not letters else plain
-            if len(key) >= (LEAST_DIGITS if key.isdigit() else LEAST_LETTERS):
-                if key in latest:
-                    self.alike.append((latest[key], i))
-                latest[key] = i
+            # The last digits tell most repeats; the first ones tell a number that was cut short.
+            keys = (digits[-LEAST_DIGITS:], f"{digits[:LEAST_DIGITS]}-") if len(digits) >= LEAST_DIGITS and not letters else (plain,)
+            if len(keys[0]) >= (LEAST_DIGITS if keys[0].isdigit() else LEAST_LETTERS):
+                self.alike += [(j, i) for j in sorted({latest[key] for key in keys if key in latest})]
+                latest.update(dict.fromkeys(keys, i))
 
     def patterns(self) -> Iterator[tuple[int, ...]]:
         """Each word's form, the sum of its neighbours' and repeats' labels (1 or -1), and whether it is known."""
@@ -153,13 +183,10 @@ class Field:
 
 
 def personal_spans(text: str | None, weights: list[float]) -> tuple[list[Span], list[Span]]:
-    """The patterns' spans, and the mentions that the field adds.
-
-    Without a match there is nothing that a document could repeat, so nothing is added.
-    """
-    base = base_spans(text or "")
-    if not base:
+    """The patterns' spans, and the mentions that the field adds."""
+    if not text or not _NODE.search(text):
         return [], []
+    base = base_spans(text)
     field = Field(text, base)
     repeats = {i for link in field.alike for i in link}
     found = field.probabilities(weights) if repeats else []
@@ -178,7 +205,7 @@ def learn_weights(docs: DataFrame, sample: int = SAMPLE) -> list[float]:
                 if spans:
                     yield pa.RecordBatch.from_arrays([pa.array(list(map(list, Field(text, spans).patterns())), pa.list_(pa.int32()))], ["pattern"])
 
-    # Forms are yes or no and the sums lie between -2 and 2, so there are few distinct patterns.
+    # Forms are yes or no and the sums are small, so there are few distinct patterns.
     rows = (chosen.select(F.col("text").cast("string")).mapInArrow(each, "pattern array<int>")
             .groupBy("pattern").count().orderBy("pattern").collect())
     if not rows:
