@@ -169,6 +169,8 @@ def test_languages_of_held_out_documents(spark, data_root, empty):
     model = languages.learn(table)
     assert languages.predict(None, *model) == languages.predict("12 !", *model) == ("und", 0.0)
     assert languages.with_known_language(empty).count() == 0
+    unlabelled = spark.createDataFrame([("a", "some words", None), ("b", "12 !", None), ("c", None, None)], "doc_id string, text string, lang string")
+    assert [r["doc_id"] for r in languages.with_known_language(unlabelled).collect()] == ["a"]
 
 
 def test_repeated_lines(spark, empty):

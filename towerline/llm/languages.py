@@ -123,8 +123,13 @@ def predict_languages(docs: DataFrame, languages: list[str], likelihood: np.ndar
 
 
 def with_known_language(docs: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``docs`` without those that have no letter or no main language."""
+    """``docs`` without those that have no letter or no main language.
+
+    If no language could be learned, every document with a letter stays.
+    """
     model = learn(docs.where(~held_out()))
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = predict_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), *model)
     return rows.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select("row.*")
 
