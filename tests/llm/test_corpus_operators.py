@@ -73,6 +73,13 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_unrelated_documents_that_share_an_id_stay(spark):
+    texts = ["one text about the first thing", "quite another story with its own words", "one text about the first thing"]
+    rows = spark.createDataFrame([(1, text) for text in texts] + [(2, texts[1]), (None, texts[0])], "doc_id int, text string")
+    left = [tuple(r) for r in simhash.drop_near_duplicates(rows).collect()]
+    assert sorted(left, key=str) == [(1, texts[0]), (1, texts[1]), (None, texts[0])]
+
+
 def test_bit_sliced_links_join_what_is_close():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 63, 5, np.uint64)

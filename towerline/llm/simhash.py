@@ -173,11 +173,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the least ``doc_id``.
 
-    Of several rows with that id, one stays.  Rows without an id cannot be named as copies and all stay.
+    Rows that share an id are told apart by their texts.  Rows without an id cannot be named as copies and all stay.
     """
-    kept = (near_duplicates(docs, shingle_words, max_bits).where(F.col("doc_id") == F.col("component_id"))
-            .select("doc_id").distinct())
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    text_hash = F.xxhash64(F.col("text").cast("string")).alias("_text_hash")
+    rows = docs.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_hash)).alias("doc_id"), "text")
+    kept = (near_duplicates(rows, shingle_words, max_bits).where(F.col("doc_id") == F.col("component_id"))
+            .select("doc_id.*").distinct())
+    return (docs.select("*", text_hash).join(kept, ["doc_id", "_text_hash"], "left_semi")
+            .dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
             .unionByName(docs.where(F.col("doc_id").isNull())))
 
 
