@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from towerline.operators.calendar import sample_calendar
-from towerline.operators.tagging import TaggingSteps
+from towerline.operators.tagging import TaggingSteps, mobility_tags
 from towerline.sources.tables import Tables
 from tests.oracle import normalized
 
@@ -38,3 +38,18 @@ def test_rollup_keeps_byte_totals(spark, small_dir):
     after = usage_rollup(usage).agg(F.sum("download_bytes"), F.sum("upload_bytes"),
                                     F.sum("records")).first()
     assert tuple(before) == tuple(after)
+
+
+def test_tagging_shuffles_pings_once_and_stores_none(spark, small_dir):
+    t = Tables(spark, small_dir)
+    tags = mobility_tags(t.pings, t.cell_catalog, t.category_weights, sample_calendar(spark))
+    tags.collect()
+    # One line per operator; after the run the plan also lists the one it started from.
+    plan = tags._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    scans = [line for line in plan if "FileScan" in line and "base_station" in line]
+    shuffles = [line for line in plan if "Exchange hashpartitioning(prod_inst_num_first_enc" in line]
+    assert len(scans) == 1
+    # The pings by subscriber and hour, then one row per hour by subscriber.
+    assert ["_chunk" in line for line in shuffles] == [False, True]
+    # The calendar is the only table that does not come from a file.
+    assert sum("ExistingRDD" in line for line in plan) == 1

@@ -10,10 +10,9 @@ from towerline.session import checkpoint_root
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the checkpoint folder and continue from the written copy.
 
-    Used where rows feed two branches (their per-chunk summaries and the join
-    back): without it each branch would recompute the scan and the shuffle.
-    The written copy keeps its partitioning, so the join back does not
-    shuffle the rows again, and a lost executor does not replay the chain.
+    Used where rows that were costly to compute feed two branches: without it
+    each branch would compute them again.  A lost executor does not replay the
+    chain either.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

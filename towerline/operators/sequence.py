@@ -14,8 +14,10 @@ subscriber in one task.  Instead the work is split into chunks of
    subscriber's chunks into the state each chunk starts from;
 3. the starting states are joined back by (subscriber, chunk).
 
-The ping rows are shuffled once by (subscriber, chunk); only the summary
-rows, one per chunk, travel further.
+No ping is stored on the way.  ``sequence_pings`` returns every ping, so it
+reads and shuffles them twice, for the summaries and for the result.
+``category_hours`` returns only sums per chunk and shuffles the pings once;
+all tags are built on it.
 """
 
 from __future__ import annotations
@@ -28,12 +30,10 @@ from towerline.functions import int_div, second_of_day
 from towerline.operators.broadcast import bounded_broadcast, within_rows
 from towerline.operators.calendar import with_day_type
 from towerline.operators.cells import UNKNOWN_CATEGORY, resolve_cells
-from towerline.operators.lineage import materialize
 
 DEFAULT_CHUNK_SECONDS = 3600
 
 
-
 def ping_order() -> list[Column]:
     """Ping order within a subscriber: time, then station, then sector, nulls first."""
     return [F.col("start_time").asc(),
@@ -81,6 +81,36 @@ def _weight_table(weights: DataFrame, key: str, value: str, small: bool) -> Data
         F.struct(F.col("bs_weight_mul").cast("long").alias("w")).alias(value)), known_small=small)
 
 
+def _within_chunks(pings: DataFrame, cells: DataFrame | None, weights: DataFrame | None,
+                   weights_small: bool, chunk_seconds: int) -> DataFrame:
+    """Timed pings with what their own chunk tells: place in it, previous ping, category and weight.
+
+    ``_cat_local`` is null for the pings ahead of the chunk's first hit, and ``_lw_carry``
+    until a weight is set.
+    """
+    p = timed_pings(pings)
+    if cells is not None:
+        p = resolve_cells(p, cells)
+        p = p.withColumn("_step", F.when(F.col("hit"), F.coalesce(
+            F.col("matched_cat_seq"), F.lit(UNKNOWN_CATEGORY))))
+    p = _chunked(p, chunk_seconds)
+    in_chunk = Window.partitionBy(SUBSCRIBER, "_chunk").orderBy(*ping_order())
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    p = (p.withColumn("_rn", F.row_number().over(in_chunk))
+          .withColumn("_prev", F.lag(F.struct("second_of_day", "base_station")).over(in_chunk)))
+    if cells is None:
+        return p
+    p = p.withColumn("_cat_local", F.last("_step", ignorenulls=True).over(running))
+    p = p.withColumn("_prev_cat_local", F.lag("_cat_local").over(in_chunk))
+    p = p.join(_weight_table(weights, "_lw_cat", "_lw_row", weights_small),
+               F.col("_cat_local") == F.col("_lw_cat"), "left")
+    local_wstep = (F.when(F.col("hit") & F.col("matched_cat_seq").isNull(), _zero_weight())
+                   .when(F.col("_cat_local").isNotNull(), F.col("_lw_row")))
+    return (p.withColumn("_lwstep", local_wstep)
+             .withColumn("_lw_carry", F.last("_lwstep", ignorenulls=True).over(running))
+             .drop("_lw_cat", "_lw_row"))
+
+
 def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
                    weights: DataFrame | None = None,
                    chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
@@ -102,36 +132,16 @@ def sequence_pings(pings: DataFrame, cells: DataFrame | None = None,
     per chunk determine everything.
     """
     categorize = cells is not None
-    p = timed_pings(pings)
-    if categorize:
-        p = resolve_cells(p, cells)
-        p = p.withColumn("_step", F.when(F.col("hit"), F.coalesce(
-            F.col("matched_cat_seq"), F.lit(UNKNOWN_CATEGORY))))
-    p = _chunked(p, chunk_seconds)
-
-    in_chunk = Window.partitionBy(SUBSCRIBER, "_chunk").orderBy(*ping_order())
-    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    p = (p.withColumn("_rn", F.row_number().over(in_chunk))
-          .withColumn("_prev", F.lag(F.struct("second_of_day", "base_station")).over(in_chunk)))
+    weights_small = categorize and within_rows(weights)
+    p = _within_chunks(pings, cells, weights, weights_small, chunk_seconds)
     summary_aggs = [F.count(F.lit(1)).alias("_n"),
                     F.first("day").alias("day"),
                     F.max_by(F.struct("second_of_day", "base_station"), _order_key()).alias("_last")]
     if categorize:
-        weights_small = within_rows(weights)
-        p = p.withColumn("_cat_local", F.last("_step", ignorenulls=True).over(running))
-        p = p.withColumn("_prev_cat_local", F.lag("_cat_local").over(in_chunk))
-        p = p.join(_weight_table(weights, "_lw_cat", "_lw_row", weights_small),
-                   F.col("_cat_local") == F.col("_lw_cat"), "left")
-        local_wstep = (F.when(F.col("hit") & F.col("matched_cat_seq").isNull(), _zero_weight())
-                       .when(F.col("_cat_local").isNotNull(), F.col("_lw_row")))
-        p = (p.withColumn("_lwstep", local_wstep)
-              .withColumn("_lw_carry", F.last("_lwstep", ignorenulls=True).over(running))
-              .drop("_lw_cat", "_lw_row"))
         summary_aggs += [_last_where_set(F.col("_step")).alias("_last_step"),
                          _last_where_set(F.col("_lwstep")).alias("_last_lw"),
                          F.count_if(F.col("_cat_local").isNull()).alias("_n_leading")]
 
-    p = materialize(p)
     summary = p.groupBy(SUBSCRIBER, "_chunk").agg(*summary_aggs)
     by_sub = Window.partitionBy(SUBSCRIBER).orderBy("_chunk")
     before = by_sub.rowsBetween(Window.unboundedPreceding, -1)
@@ -215,6 +225,66 @@ def _weight_seeds(seeds: DataFrame, weights: DataFrame, before: Window,
             .drop("_chunk_exit"))
 
 
+def category_hours(pings: DataFrame, cells: DataFrame, weights: DataFrame,
+                   chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """What each subscriber's pings of one chunk add to a category, one row per chunk and category.
+
+    Columns: ``day``, ``bs_cat_seq``, ``order`` (sorts like the first of these pings) and its
+    ``bs_weight_mul``, ``dwell`` in seconds, ``moves``, and the seconds of the first and last move.
+
+    The pings are shuffled once and leave nothing but sums.  Within a chunk only two things are
+    open: the category and weight of the pings ahead of its first hit, and the step from the
+    chunk before.  Each chunk's sums are therefore kept apart by category, with the pings ahead
+    as a part of their own, and one pass over a subscriber's chunks settles both.
+    """
+    weights_small = within_rows(weights)
+    p = _within_chunks(pings, cells, weights, weights_small, chunk_seconds)
+    has_prev = F.coalesce(F.col("_prev.second_of_day"), F.lit(0)) != 0
+    moved_at = F.when(has_prev & (F.col("_prev.base_station") != F.col("base_station")), F.col("second_of_day"))
+    ping = F.struct("second_of_day", "base_station", "_cat_local", "_lw_carry")
+    parts = (p.groupBy(SUBSCRIBER, "_chunk", "day", "_cat_local")
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.min("_rn").alias("first"), F.max("_rn").alias("last"),
+                  F.min_by(ping, "_rn").alias("opening"), F.max_by(ping, "_rn").alias("closing"),
+                  F.sum(F.when(has_prev, F.col("second_of_day") - F.col("_prev.second_of_day")).otherwise(0)).alias("dwell"),
+                  F.count(moved_at).alias("moves"), F.min(moved_at).alias("leave"), F.max(moved_at).alias("return")))
+    hours = (parts.groupBy(SUBSCRIBER, "_chunk", "day")
+             .agg(F.collect_list(F.struct("_cat_local", "first", F.col("opening._lw_carry").alias("weight"),
+                                          "dwell", "moves", "leave", "return")).alias("_parts"),
+                  F.coalesce(F.sum(F.when(F.col("_cat_local").isNull(), F.col("n"))), F.lit(0)).alias("_n_leading"),
+                  F.min_by("opening", "first").alias("_opening"), F.max_by("closing", "last").alias("_closing")))
+
+    by_subscriber = Window.partitionBy(SUBSCRIBER).orderBy("_chunk")
+    before = by_subscriber.rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.lag(F.struct("day", "_closing")).over(by_subscriber)
+    hours = hours.select(
+        "*", previous.isNull().alias("_first_chunk"),
+        F.when(previous["day"] == F.col("day"), previous["_closing"]).alias("_seed_prev"),
+        F.last("_closing._cat_local", ignorenulls=True).over(before).alias("_seed_step"),
+        F.col("_closing._lw_carry").alias("_last_lw"))
+    hours = _weight_seeds(hours, weights, before, weights_small)
+
+    came = F.coalesce(F.col("_seed_prev.second_of_day"), F.lit(0)) != 0
+    second = F.col("_opening.second_of_day")
+    parts = hours.select(
+        SUBSCRIBER, "day", "_chunk", "_first_chunk", "_seed_step", "_lead_w", "_leading_exit", "_seed_w",
+        F.when(came, second - F.col("_seed_prev.second_of_day")).otherwise(0).alias("_step_dwell"),
+        F.when(came & (F.col("_seed_prev.base_station") != F.col("_opening.base_station")), second).alias("_step_move"),
+        F.inline("_parts"))
+    opens, leading = F.col("first") == 1, F.col("_cat_local").isNull()
+    step_move = F.when(opens, F.col("_step_move"))
+    weight = (F.when(~leading, F.coalesce(F.col("weight"), F.col("_leading_exit"), F.col("_seed_w")))
+              .when(F.col("_first_chunk"), _zero_weight())
+              .otherwise(F.coalesce(F.col("_lead_w"), F.col("_seed_w"))))
+    return parts.select(
+        SUBSCRIBER, "day",
+        F.coalesce("_cat_local", "_seed_step", F.lit(UNKNOWN_CATEGORY)).cast("int").alias("bs_cat_seq"),
+        F.struct("_chunk", "first").alias("order"), weight["w"].alias("bs_weight_mul"),
+        (F.col("dwell") + F.when(opens, F.col("_step_dwell")).otherwise(0)).alias("dwell"),
+        (F.col("moves") + F.when(step_move.isNotNull(), 1).otherwise(0)).alias("moves"),
+        F.least("leave", step_move).alias("leave"), F.greatest("return", step_move).alias("return"))
+
+
 def ping_steps(pings: DataFrame, calendar: DataFrame,
                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Day, day type, second of day, dwell and move flag of every timed ping."""

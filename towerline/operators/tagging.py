@@ -1,20 +1,22 @@
 """Mobility tags: leave and return times and place signatures per subscriber.
 
-From the sequenced pings (see ``sequence``) everything reduces in one chain:
-the ping rows are aggregated once to one row per subscriber, day and
-category, carrying both the dwell and the move times.  Every later step works
-on those small daily rows.
+The pings are summed up by hour and category (see ``sequence.category_hours``)
+and never stored.  From there everything reduces to one row per subscriber, day
+and category, carrying both the dwell and the move times.  Every later step
+works on those small daily rows.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from towerline import SUBSCRIBER
 from towerline.functions import dwell_level, rounded_ratio
 from towerline.operators.calendar import REST_DAY, WORKDAY, with_day_type
-from towerline.operators.sequence import DEFAULT_CHUNK_SECONDS, sequence_pings
+from towerline.operators.sequence import DEFAULT_CHUNK_SECONDS, category_hours, sequence_pings
 
 TAG_COLUMNS = ["mdn", "wday_out_time", "wday_in_time", "eday_out_time", "eday_in_time",
                "wd_move_loc", "we_move_loc"]
@@ -24,20 +26,20 @@ def _moved_second(agg) -> Column:
     return agg(F.when(F.col("moved"), F.col("second_of_day")))
 
 
-def daily_category_rows(tagged: DataFrame) -> DataFrame:
-    """One row per subscriber, day and effective category.
+def daily_category_rows(hours: DataFrame) -> DataFrame:
+    """One row per subscriber, day and effective category, from ``category_hours``.
 
     ``time_sum`` is the dwell credited to the category, ``bs_weight_mul`` the
     weight of its first ping that day.  The move columns let daily leave and
     return times be rebuilt without a second pass over the pings.
     """
-    return (tagged
+    return (hours
             .groupBy(SUBSCRIBER, "day", "bs_cat_seq")
             .agg(F.sum("dwell").alias("time_sum"),
-                 F.min_by("bs_weight_mul", "ping_order").alias("bs_weight_mul"),
-                 _moved_second(F.min).alias("_leave"),
-                 _moved_second(F.max).alias("_return"),
-                 F.count_if(F.col("moved")).alias("_moves")))
+                 F.min_by("bs_weight_mul", "order").alias("bs_weight_mul"),
+                 F.min("leave").alias("_leave"),
+                 F.max("return").alias("_return"),
+                 F.sum("moves").alias("_moves")))
 
 
 def daily_dwell(daily_rows: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -114,27 +116,58 @@ def location_signature(category_rows: DataFrame) -> DataFrame:
                  .alias("signature")))
 
 
-def assemble_tags(subscribers: DataFrame, averages: DataFrame, signatures: DataFrame) -> DataFrame:
-    """One tag row per subscriber value; missing parts become zeros."""
-    def sig(day_type: int) -> Column:
-        return F.first(F.when(F.col("day_type") == day_type, F.struct("signature")),
-                       ignorenulls=True)
+def tags_from_days(daily_rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The tag row of every subscriber in ``daily_category_rows``.
 
-    pivot = (signatures.groupBy(SUBSCRIBER)
-             .agg(sig(WORKDAY).alias("_wd"), sig(REST_DAY).alias("_we")))
-    joined = (subscribers
-              .join(averages, SUBSCRIBER, "left")
-              .join(pivot, SUBSCRIBER, "left"))
+    Gives what ``average_leave_return`` and ``location_signature`` give, in one chain: every step
+    groups by the subscriber and more, so the rows stay where they are.  A day's move times travel
+    with the first of its categories.
+    """
+    days = (daily_rows.groupBy(SUBSCRIBER, "day")
+            .agg(F.coalesce(F.min("_leave"), F.lit(0)).alias("leave_sec"),
+                 F.coalesce(F.max("_return"), F.lit(0)).alias("return_sec"),
+                 F.sum("_moves").alias("moves"),
+                 F.collect_list(F.struct("bs_cat_seq", "time_sum", "bs_weight_mul")).alias("_categories")))
+    days = _with_last_day(with_day_type(days, calendar))
+    rows = days.select("*", F.posexplode("_categories").alias("_place", "_c"))
+    once = F.col("_place") == 0
+    counted = once & ((F.col("moves") > 0) | F.col("last_day"))
+    categories = (rows.groupBy(SUBSCRIBER, "day_type", "_c.bs_cat_seq")
+                  .agg(F.sum("_c.time_sum").alias("_seconds"), F.count(F.lit(1)).alias("_days"),
+                       F.min("_c.bs_weight_mul").alias("_weight"), F.count_if(counted).alias("_counted"),
+                       F.sum(F.when(once, F.col("leave_sec")).otherwise(0)).alias("_out"),
+                       F.sum(F.when(once, F.col("return_sec")).otherwise(0)).alias("_in"))
+                  .withColumn("_part", dwell_level(F.col("_seconds"), F.col("_days")).cast("long") * F.col("_weight")))
+
+    def mean(total: str, day_type: int) -> Column:
+        of_type = F.col("day_type") == day_type
+        sums = F.coalesce(F.sum(F.when(of_type, F.col(total))), F.lit(0))
+        n = F.coalesce(F.sum(F.when(of_type, F.col("_counted"))), F.lit(0))
+        return rounded_ratio(sums, F.greatest(n, F.lit(1))).cast("long")
+
+    def signature(day_type: int) -> Column:
+        of_type = F.col("day_type") == day_type
+        known = F.count_if(of_type & F.col("_weight").isNull()) == 0
+        return F.when(known, F.coalesce(F.sum(F.when(of_type, F.col("_part"))), F.lit(0)))
 
-    def loc(c: str) -> Column:
-        return F.when(F.col(c).isNull(), F.lit(0).cast("long")).otherwise(F.col(c)["signature"])
+    return categories.groupBy(F.col(SUBSCRIBER).alias("mdn")).agg(
+        mean("_out", WORKDAY).alias("wday_out_time"), mean("_in", WORKDAY).alias("wday_in_time"),
+        mean("_out", REST_DAY).alias("eday_out_time"), mean("_in", REST_DAY).alias("eday_in_time"),
+        signature(WORKDAY).alias("wd_move_loc"), signature(REST_DAY).alias("we_move_loc"))
 
-    return joined.select(
-        F.col(SUBSCRIBER).alias("mdn"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ("wday_out_time", "wday_in_time", "eday_out_time", "eday_in_time")],
-        loc("_wd").alias("wd_move_loc"),
-        loc("_we").alias("we_move_loc"))
+
+def with_untimed(tags: DataFrame, pings: DataFrame) -> DataFrame:
+    """``tags`` with a row of zeros for each subscriber value that has no ping with a time.
+
+    Pings without a subscriber cannot be ordered either; together they give one such row.
+    """
+    untimed = (pings.where(F.col(SUBSCRIBER).isNull() | F.col("start_time").isNull())
+               .select(F.col(SUBSCRIBER).alias("mdn")).distinct())
+    values = F.struct(*tags.columns[1:])
+    zeros = F.struct(*[F.lit(0).cast("long").alias(c) for c in tags.columns[1:]])
+    rows = (tags.select("mdn", values.alias("_tags"), F.lit(1).alias("_timed"))
+            .unionByName(untimed.select("mdn", zeros.alias("_tags"), F.lit(0).alias("_timed"))))
+    return rows.groupBy("mdn").agg(F.max_by("_tags", "_timed").alias("_tags")).select("mdn", "_tags.*")
 
 
 class TaggingSteps:
@@ -144,17 +177,21 @@ class TaggingSteps:
                  calendar: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS):
         self.pings = pings
         self.calendar = calendar
-        self.tagged = sequence_pings(pings, cells, weights, chunk_seconds)
-        self.daily_rows = daily_category_rows(self.tagged)
+        self.daily_rows = daily_category_rows(category_hours(pings, cells, weights, chunk_seconds))
         self.daily_dwell = daily_dwell(self.daily_rows, calendar)
         self.daily_moves = daily_moves_from_categories(self.daily_rows, calendar)
         self.averages = average_leave_return(self.daily_moves)
         self.category_dwell = category_dwell(self.daily_dwell)
         self.signatures = location_signature(self.category_dwell)
+        self._inputs = (pings, cells, weights, chunk_seconds)
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        """Every ping with its category, weight, dwell and move."""
+        return sequence_pings(*self._inputs)
 
     def tags(self) -> DataFrame:
-        subscribers = self.pings.select(SUBSCRIBER).distinct()
-        return assemble_tags(subscribers, self.averages, self.signatures)
+        return with_untimed(tags_from_days(self.daily_rows, self.calendar), self.pings)
 
 
 def mobility_tags(pings: DataFrame, cells: DataFrame, weights: DataFrame,

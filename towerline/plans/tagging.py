@@ -50,8 +50,7 @@ def ping_steps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_leave_return(spark: SparkSession, base_dir: str) -> DataFrame:
-    steps = seq.ping_steps(Tables(spark, base_dir).pings, sample_calendar(spark))
-    return tag_ops.daily_moves_from_steps(steps)
+    return _steps(spark, base_dir).daily_moves
 
 
 def average_leave_return(spark: SparkSession, base_dir: str) -> DataFrame:
