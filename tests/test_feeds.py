@@ -139,3 +139,57 @@ def test_trailing_separators_count_as_fields(spark):
         f.write("1\t\t\r\n\t\n\t\t\r\n")
     rows = read_feed(spark, FEEDS["usage"], root).orderBy("record_no").collect()
     assert [(r["fields"], r["reason"]) for r in rows] == [(n, "field_count") for n in (3, 2, 3)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_quoted_last_field_keeps_its_carriage_return(spark, end):
+    root = tempfile.mkdtemp(prefix="towerline-last-field-")
+    os.makedirs(f"{root}/names")
+    os.makedirs(f"{root}/positions")
+    # Made-up station rows.
+    names = ['1,"addr\r"', "2,addr", '3,"\r"', '4,"a""\r"', '5,a"', "6,", '7,"x\r\n"', '8,5" pipe', '9,"a",b"']
+    with open(f"{root}/names/names[1].csv", "w", encoding="utf-8", newline="") as f:
+        f.write("".join(name + end for name in names))
+    rows = read_feed(spark, FEEDS["station_names"], f"{root}/names").orderBy("record_no").collect()
+    assert [r["bs_addr"] for r in rows[:8]] == ["addr\r", "addr", "\r", 'a"\r', 'a"', None, "x\r\n", '5" pipe']
+    assert [r["reason"] for r in rows] == [None] * 8 + ["field_count"] and rows[8]["fields"] == 3
+    with open(f"{root}/positions/p.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(f'1,1,A,1,"2.5\r"{end}2,1,A,1,"2.5"{end}3,1,A,1,2.5{end}')
+    rows = read_feed(spark, FEEDS["cell_positions"], f"{root}/positions").orderBy("record_no").collect()
+    assert [(r["latitude"], r["reason"]) for r in rows] == [(None, "bad_value"), (2.5, None), (2.5, None)]
+
+
+def test_delivery_loads_each_file_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="towerline-delivery-")
+    base = f"{root}/tables"
+    # Made-up dumps.
+    dumps = {"usage/0701": "u\ta\tb\tc\td\te\tf\t1\t2\nshort\n\n", "usage/empty": "", "usage/a[b] %20.tsv": "short\r\n",
+             "pings/0701": "s\t2016-07-01 10:00:00\tA\t1\t0\t20160701\t01\n" * 2}
+    for name, body in dumps.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(body)
+    folders = {feed: f"{root}/{feed}" for feed in ("usage", "pings")}
+
+    def ledger():
+        return sorted((r.feed, r.file_name, r.records, r.loaded, r.rejected) for r in jobs.read_ledger(spark, base).collect())
+
+    # A first run stops when usage is written and pings are not.
+    with monkeypatch.context() as stopped:
+        read = jobs.feeds.read_feed
+        stopped.setattr(jobs.feeds, "read_feed", lambda s, layout, *a: read(s, layout, *a) if layout.name == "usage" else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.load_delivery(spark, folders, base)
+    assert ledger() == [] and jobs.read_delivered(spark, base, "usage").count() == 0
+    jobs.load_delivery(spark, folders, base)
+    expected = [("pings", "0701", 2, 2, 0), ("usage", "0701", 2, 1, 1), ("usage", "a[b] %20.tsv", 1, 0, 1), ("usage", "empty", 0, 0, 0)]
+    assert ledger() == expected
+    assert jobs.load_delivery(spark, folders, base).count() == 0
+    with open(f"{root}/pings/0702", "w", encoding="utf-8") as f:
+        f.write("s\t\tA\t1\t0\t20160702\t01")
+    assert [r.file_name for r in jobs.load_delivery(spark, folders, base).collect()] == ["0702"]
+    assert ledger() == sorted([*expected, ("pings", "0702", 1, 1, 0)])
+    assert jobs.read_delivered(spark, base, "usage").select("mdn", "file_name", "record_no").collect() == [("u", "0701", 1)]
+    assert jobs.read_delivered(spark, base, "pings").count() == 3
+    rejects = jobs.read_delivery_rejects(spark, base).orderBy("file_name").collect()
+    assert [tuple(r) for r in rejects] == [("usage", "0701", 2, "field_count", 1), ("usage", "a[b] %20.tsv", 1, "field_count", 1)]

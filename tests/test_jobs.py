@@ -49,14 +49,13 @@ def test_extraction_rerun_and_other_partitions(spark, small_dir):
     # A partition the manifest does not list, written earlier; it must survive.
     other = (usage.ops.cohort_usage(t.userflow, t.cohort)
              .where((F.col("datelabel") == "20160701") & (F.col("loadstamp") == "01")))
-    sinks.overwrite_partitions(other, target, ("datelabel", "loadstamp"))
+    sinks.replace_partitions(other, target, ("datelabel", "loadstamp"))
     run = usage.extract_usage(spark, t.userflow, t.cohort, t.manifest_lines, target)
-    first = normalized(spark.read.parquet(target).collect())
+    first = normalized(usage.read_extracted(spark, target).collect())
     usage.extract_usage(spark, t.userflow, t.cohort, t.manifest_lines, target)
-    assert normalized(spark.read.parquet(target).collect()) == first
-    labels = {(r[0], r[1]) for r in spark.read.parquet(target)
-              .select("datelabel", "loadstamp").distinct().collect()}
-    assert (20160701, 1) in labels or ("20160701", "01") in labels
+    assert normalized(usage.read_extracted(spark, target).collect()) == first
+    kept = usage.read_extracted(spark, target).where("datelabel = '20160701' and loadstamp = '01'")
+    assert normalized(kept.collect()) == normalized(other.select(*kept.columns).collect())
     rejected = spark.read.parquet(run.manifest).where(~F.col("valid"))
     assert rejected.count() > 0 and "line" in rejected.columns
 
@@ -89,16 +88,32 @@ def test_write_after_a_half_written_version(spark):
     assert sorted(map(tuple, sinks.read_current(spark, base).collect())) == [(1, "a"), (2, "b")]
 
 
-def test_listed_partition_without_rows_is_emptied(spark):
-    target = tempfile.mkdtemp(prefix="towerline-emptied-") + "/t"
-    rows = spark.createDataFrame([(n, d, "01") for n, d in enumerate(["a", "b", "c"])],
-                                 "n int, datelabel string, loadstamp string")
+def test_partitions_are_replaced_at_once(spark, monkeypatch):
+    target = tempfile.mkdtemp(prefix="towerline-partitions-") + "/t"
+    # Values that a folder name cannot hold as they are, a number-like one and a missing one.
+    days = ["a b", "c/d=%20", "01", None, "e"]
+    rows = spark.createDataFrame([(n, d, "01") for n, d in enumerate(days)], "n int, datelabel string, loadstamp string")
     keys = ("datelabel", "loadstamp")
-    sinks.overwrite_partitions(rows, target, keys)
-    listed = rows.where("datelabel != 'c'").select(*keys)
-    sinks.overwrite_partitions(rows.where("datelabel = 'a'"), target, keys, listed)
-    left = spark.read.schema(rows.schema).parquet(target).collect()
-    assert sorted(r["datelabel"] for r in left) == ["a", "c"]
+
+    def held():
+        return sorted((r.n, r.datelabel, r.loadstamp) for r in sinks.read_partitions(spark, target, rows.schema, keys).collect())
+
+    assert held() == []
+    sinks.replace_partitions(rows, target, keys)
+    before = held()
+    assert before == [(n, d, "01") for n, d in enumerate(days)]
+    listed = rows.where("datelabel in ('a b', 'c/d=%20')").select(*keys)
+    changed = rows.where("datelabel = 'a b' or datelabel is null").withColumn("n", F.col("n") + 10)
+    # A run that stops before it publishes changes nothing.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "reduce", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sinks.replace_partitions(changed, target, keys, listed)
+    assert held() == before
+    sinks.replace_partitions(changed, target, keys, listed)
+    assert held() == [(2, "01", "01"), (4, "e", "01"), (10, "a b", "01"), (13, None, "01")]
+    sinks.replace_partitions(rows.where("false"), target, keys, listed)
+    assert held() == [(2, "01", "01"), (4, "e", "01"), (13, None, "01")]
 
 
 def test_unreadable_table_is_an_error(spark):

@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from towerline.functions import parse_wall_time
 from towerline.operators.broadcast import MAX_BROADCAST_IDS, bounded_broadcast
 
 USAGE_KEYS = ["mdn", "starttime", "endtime", "destinationurl", "url_type", "host", "site"]
 USAGE_COLUMNS = USAGE_KEYS + ["download_bytes", "upload_bytes", "datelabel", "loadstamp"]
+# What an extraction leaves: bytes per load partition and group.
+COHORT_USAGE = StructType([StructField(c, StringType()) for c in ("datelabel", "loadstamp", *USAGE_KEYS)]
+                          + [StructField(c, LongType()) for c in ("download_bytes", "upload_bytes")])
 # Idle time that ends a usage session, in seconds.
 SESSION_GAP_SECONDS = 1800
 

@@ -60,8 +60,8 @@ def extract_usage(spark: SparkSession, usage: DataFrame, cohort: DataFrame,
     """Sum the cohort's usage for every listed partition into ``target``.
 
     The target is partitioned by datelabel and loadstamp; only the listed
-    partitions are replaced, so a rerun leaves it unchanged and other
-    partitions are never touched.  The parsed manifest, rejected lines
+    partitions are replaced, all at once, so a rerun leaves it unchanged and
+    other partitions are never touched.  ``read_extracted`` reads it.  The parsed manifest, rejected lines
     included, is kept beside the target for each run.
     """
     parsed = mf.parse_manifest(manifest_lines).join(manifest_lines.select("line_no", "line"),
@@ -71,20 +71,21 @@ def extract_usage(spark: SparkSession, usage: DataFrame, cohort: DataFrame,
     pairs = mf.listed_pairs(spark.read.parquet(manifest_path))
     scanned = mf.select_partitions(usage, pairs)
     result = ops.cohort_usage(scanned, cohort)
-    sinks.overwrite_partitions(result, target, mf.PARTITION_COLUMNS, pairs)
+    sinks.replace_partitions(result, target, mf.PARTITION_COLUMNS, pairs)
     return ExtractionRun(target, manifest_path)
 
 
+def read_extracted(spark: SparkSession, target: str) -> DataFrame:
+    """The cohort usage that extractions have left in ``target``."""
+    return sinks.read_partitions(spark, target, ops.COHORT_USAGE, mf.PARTITION_COLUMNS)
+
+
 def extract_cohort_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the extraction into a fresh table and read the result back."""
     t = Tables(spark, base_dir)
     target = f"{new_work_dir(spark, 'cohort_usage')}/usage"
     run = extract_usage(spark, t.userflow, t.cohort, t.manifest_lines, target)
-    schema = ops.cohort_usage(t.userflow, t.cohort).schema
-    table = sinks.try_read(spark, run.target, schema)
-    if table is None:
-        table = spark.createDataFrame([], schema)
-    return table.select(*schema.fieldNames())
+    return read_extracted(spark, run.target)
 
 
 def subscriber_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:

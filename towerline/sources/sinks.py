@@ -1,4 +1,4 @@
-"""Table writers: appends, idempotent appends and versioned upserts.
+"""Table writers: appends, idempotent appends, replaced partitions and versioned upserts.
 
 Tables are folders of Parquet files.  A table that is updated in place writes
 each state to a new folder and then publishes it, as a row of the small table
@@ -9,12 +9,15 @@ a write that stopped half-way, and the next write does not meet its files.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from towerline.operators.broadcast import bounded_broadcast
+
 _PUBLISHED = StructType([StructField("version", LongType()), StructField("folder", StringType())])
 # What Spark reports for a folder that is missing or holds no Parquet file.
 _NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -65,25 +68,49 @@ def append_missing(spark: SparkSession, df: DataFrame, target: str, key: str) ->
     new.write.mode("append").parquet(target)
 
 
-def overwrite_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...],
-                         listed: DataFrame | None = None) -> None:
-    """Replace the partitions present in ``df``; others stay as they are.
+def _versions(df: DataFrame, partition_by: tuple[str, ...]) -> StructType:
+    return StructType([*_PUBLISHED.fields, *[StructField(c, df.schema[c].dataType) for c in partition_by]])
+
+
+def replace_partitions(df: DataFrame, target: str, partition_by: tuple[str, ...],
+                       listed: DataFrame | None = None) -> None:
+    """Replace the partitions present in ``df`` all at once; others stay as they are.
 
     ``listed`` names further partitions to replace: those without a row in ``df``
-    become empty.
+    become empty.  The rows are written to a folder of their own first.  One small
+    file then publishes that folder for all replaced partitions, so readers of
+    ``read_partitions`` see either all old or all new ones, also after a stop.
+    Superseded files stay until someone removes them.
     """
-    emptied = []
-    existing = None if listed is None else try_read(df.sparkSession, target, df.schema)
-    if existing is not None:
-        folders = existing.select(*partition_by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder"))
-        emptied = (folders.join(F.broadcast(listed), list(partition_by), "left_semi").distinct()
-                   .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect())
-    (by_partition(df, partition_by).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(target))
-    for partition in emptied:
-        df.drop(*partition_by).limit(0).write.mode("overwrite").parquet(partition.folder)
+    spark = df.sparkSession
+    folder = uuid.uuid4().hex
+    by_partition(df, partition_by).write.partitionBy(*partition_by).parquet(f"{target}/data/folder={folder}")
+    # Read back, so that values are named the way the folders hold them.
+    written = try_read(spark, f"{target}/data/folder={folder}", df.schema)
+    replaced = [part.select(*partition_by) for part in (written, listed) if part is not None]
+    versions = try_read(spark, f"{target}/published", _versions(df, partition_by))
+    newest = None if versions is None else versions.agg(F.max("version")).first()[0]
+    (reduce(DataFrame.unionByName, replaced, df.select(*partition_by).limit(0)).distinct()
+     .select(F.lit((newest or 0) + 1).cast("long").alias("version"), F.lit(folder).alias("folder"), *partition_by)
+     .coalesce(1).write.mode("append").parquet(f"{target}/published"))
+
+
+def read_partitions(spark: SparkSession, target: str, schema: StructType, partition_by: tuple[str, ...]) -> DataFrame:
+    """The newest published rows of each partition of a table written by ``replace_partitions``."""
+    empty = spark.createDataFrame([], schema)
+    versions = try_read(spark, f"{target}/published", _versions(empty, partition_by))
+    if versions is None:
+        return empty
+    current = (versions.groupBy(*partition_by).agg(F.max_by("folder", F.struct("version", "folder")).alias("folder"))
+               .select("folder", *[F.col(c).alias(f"_current_{c}") for c in partition_by]))
+    folders = [row.folder for row in current.select("folder").distinct().collect()]
+    rows = try_read(spark, f"{target}/data", StructType([*schema.fields, StructField("folder", StringType())]))
+    if rows is None:
+        return empty
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_current_{c}")) for c in partition_by])
+    return (rows.where(F.col("folder").isin(folders)).alias("r")
+            .join(bounded_broadcast(current.alias("c")), (F.col("r.folder") == F.col("c.folder")) & same, "left_semi")
+            .select(*schema.fieldNames()))
 
 
 def _newest(spark: SparkSession, base: str) -> Row | None:

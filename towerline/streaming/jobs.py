@@ -191,7 +191,7 @@ def stream_feed(spark: SparkSession, feed: str, folder: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.csv(folder)
-    return files if "file_name" in files.columns else files.withColumn("file_name", F.col("_metadata.file_name"))
+    return files if "file_name" in files.columns else files.withColumn("file_name", feeds.source_file())
 
 
 def start_feed_ingest(feed_stream: DataFrame, feed: str, target: str, rejects: str,
