@@ -269,6 +269,23 @@ def test_main_text_keeps_parts_named_after_their_titles():
     assert all(part in found for part in ("Impact", "First", "Second")) and "Send" not in found
 
 
+@pytest.mark.parametrize("around", ["main", "article"])
+def test_main_text_without_comments_and_promotions(around):
+    text = "Plain words of the article. " * 10
+    other = "".join(f"<p>Somebody says much about this article here. {i}</p>" for i in range(4))
+    names = ['id="comments" class="comments-area"', 'id="comments"', 'class="post related-posts"', 'class="newsletter-signup"', 'id="sidebar-1"']
+    parts = "".join(f"<div {name}>{other}</div>" for name in names)
+    page = f"<body><{around}><h1>Title</h1><p>First {text}</p><div class='related-work'><p>Second {text}</p></div>{parts}</{around}></body>"
+    assert pages.main_text(page).split("\n\n") == ["Title", f"First {text.strip()}", f"Second {text.strip()}"]
+
+
+def test_main_text_keeps_links_between_paragraphs():
+    text = "Plain words of the article. " * 10
+    links = "<ul><li><a href='/a'>One tool</a></li><li><a href='/b'>Other tool</a></li></ul>"
+    page = f"<body><article><p>{text}</p><p>See also these tools:</p>{links}<p>{text}</p>{links}</article></body>"
+    assert pages.main_text(page).split("\n\n") == [text.strip(), "See also these tools:", "One tool", "Other tool", text.strip()]
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers; the card number only passes the check digit.
     number = next(f"411111111111{i}" for i in range(1000, 9999) if personal_data._passes_luhn(f"411111111111{i}"))

@@ -6,7 +6,7 @@ characters per tag, raised where few of them are in links.  The node whose child
 sum highest holds the article.  Its ancestors belong to it as long as their density is no
 lower than that of the page's body.  So do blocks beside it that are at least half as dense as its own parts or
 as the nodes above it, with what stands between them and the headings before them.  Lists of links
-inside it go.
+before and after its text go.
 """
 
 from __future__ import annotations
@@ -39,8 +39,12 @@ _NO_ARTICLE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav(?:bar|box|igation|links?|menu)?|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|sponsor\w*|"
     r"subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
-# In an article, names are often made from its titles, so there only these whole class names tell.
-_NO_ARTICLE_CLASSES = re.compile(_NO_ARTICLE_NAMES.pattern.replace(r"[\s_-]", r"\s"), re.I)
+# In an article, names are often made from its titles ("related-work").  There a listed word tells only
+# alone or with endings that name a part of a layout ("comments-area", "related-posts").
+_PARTS = r"(?:area|bar|block|body|box|buttons?|container|content|footer|form|header|icons?|inner|items?|links?|list|main|panel|posts?|" \
+         r"respond|section|sign-?up|stories|thread|title|widget|wrap(?:per)?|[0-9]+)"
+_NO_ARTICLE_PARTS = re.compile(_NO_ARTICLE_NAMES.pattern.replace(r"(?:^|[\s_-])", r"(?:^|\s)", 1).replace(
+    r"(?:$|[\s_-])", rf"(?:[_-]+{_PARTS})*(?:$|\s)"), re.I)
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)
 
@@ -118,16 +122,16 @@ class Page:
                 self.pieces.append((up, self.block, " "))
             return
         inside = any(self.tag[i] in ("article", "main") for i in self.open)
-        titled = inside or name in _HEADINGS
+        heading = name in _HEADINGS
         names = " ".join(next(filter(None, m[1:]), "") for m in _NAMES.findall(attributes)
-                         if not titled or m[0].lower() != "id") if attributes else ""
+                         if not heading or m[0].lower() != "id") if attributes else ""
         self.tag.append(name)
         self.parent.append(up)
         self.last.append(0)
         self.linked.append(self.linked[up] or name == "a")
         self.skipped.append(
             self.skipped[up] or name in _NO_ARTICLE or name in _RAW or "hidden" in attributes.lower().split()
-            or (name not in ("html", "body", "article", "main") and bool((_NO_ARTICLE_CLASSES if titled else _NO_ARTICLE_NAMES).search(names)))
+            or (name not in ("html", "body", "article", "main") and bool((_NO_ARTICLE_PARTS if inside or heading else _NO_ARTICLE_NAMES).search(names)))
             or (not inside and (name == "header" or bool(_HEADER_NAMES.search(names)))))
         for counts in (self.chars, self.tags, self.link_chars, self.link_tags, self.own):
             counts.append(0)
@@ -177,13 +181,18 @@ class Page:
         dropped = {i for i in range(first, last + 1) if i != best
                    and self.tag[i] in ("ul", "ol", "div", "section", "table") and self.link_tags[i] > 1
                    and self.link_chars[i] * 2 > self.chars[i]}
-        blocks: dict[int, list[str]] = {}
         inside = [i for i, (node, _, _) in enumerate(self.pieces) if first <= node <= last]
-        for node, block, text in self.pieces[inside[0]:inside[-1] + 1] if inside else ():
+        pieces = self.pieces[inside[0]:inside[-1] + 1] if inside else []
+        kept = []
+        for place, (node, _, text) in enumerate(pieces):
             while dropped and node > first and node not in dropped:
                 node = self.parent[node]
-            if node not in dropped:
-                blocks.setdefault(block, []).append(text)
+            if node not in dropped and text.strip():
+                kept.append(place)
+        # Lists of links end an article or lead to it; one between its paragraphs is a part of it.
+        blocks: dict[int, list[str]] = {}
+        for _, block, text in pieces[kept[0]:kept[-1] + 1] if kept else ():
+            blocks.setdefault(block, []).append(text)
         texts = (" ".join("".join(parts).split()) for parts in blocks.values())
         return "\n\n".join(filter(None, texts))
 
@@ -194,7 +203,11 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for every row of ``pages``."""
+    """``page_id, url, text`` for every row of ``pages``.
+
+    Pages that are null, empty or without an article have an empty text.  Repeated rows and null ids or urls
+    are returned as they come; other columns are left out.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([main_text(html.as_py()) for html in batch.column("html")], pa.string())
