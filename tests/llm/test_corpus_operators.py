@@ -190,6 +190,11 @@ def test_repeated_lines(spark, empty):
     assert texts[1] == rows[0][1] and texts[3] == "" and texts[4] is None and texts[5] == "" and len(got) == 6
     assert texts[2].startswith("short line\n") and texts[2].endswith("before")
     assert lines.drop_repeated_lines(empty).count() == 0
+    # Rows that share an id lose only their own lines.
+    long = ["alpha is the first of quite a few plain words here", "something else stands in this line of the text", "one more of them that nobody has seen"]
+    shared = [(1, f"{long[0]}\n{long[1]}"), (2, f"{long[2]}\n{long[0]}"), (2, "short\nanother text that repeats nothing at all anywhere")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(shared, "doc_id int, text string")).collect()
+    assert sorted(r.text for r in got) == sorted([shared[0][1], long[2], shared[2][1]])
 
 
 def _left(spark, texts):
