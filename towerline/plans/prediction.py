@@ -1,4 +1,4 @@
-"""Prediction jobs: gender and age band of the population to be predicted."""
+"""Learning jobs: gender and age band of subscribers, categories of stations, segments of similar rhythm."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from towerline.operators import prediction as ops
+from towerline.operators import segments, stations
 from towerline.operators.calendar import sample_calendar
 from towerline.operators.profiles import profile_labels
 from towerline.operators.tagging import mobility_tags
@@ -72,3 +73,25 @@ def predict_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Age band predictions; the hold-out error and the median baseline are kept beside them."""
     run = run_band(spark, base_dir, f"{new_work_dir(spark, 'band')}/predictions")
     return spark.read.parquet(run.predictions)
+
+
+def subscriber_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five segments of subscribers by their mean leave and return times; the table of segments is kept beside them."""
+    t = Tables(spark, base_dir)
+    target = new_work_dir(spark, "segments")
+    tags = mobility_tags(t.pings, t.cell_catalog, t.category_weights, sample_calendar(spark))
+    members, summary = segments.subscriber_segments(tags)
+    members.write.parquet(f"{target}/members")
+    summary.write.parquet(f"{target}/segments")
+    return spark.read.parquet(f"{target}/members")
+
+
+def predict_station_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place categories for stations without one; the hold-out accuracy and majority share are kept beside them."""
+    t = Tables(spark, base_dir)
+    checkpoint_root(spark)
+    target = f"{new_work_dir(spark, 'station_categories')}/predictions"
+    found, evaluation = stations.predict_categories(stations.station_features(t.pings), stations.station_labels(t.cell_catalog))
+    found.write.parquet(target)
+    _record(spark, target, "station_category_accuracy", evaluation)
+    return spark.read.parquet(target)
