@@ -5,7 +5,10 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from towerline.functions import parse_wall_time
+from towerline.operators import reach
 from towerline.plans import mobility, tagging, usage
 from towerline.plans.tagging_sql import _category_ctes, _steps_ctes, SAMPLE_DAY_TYPE
 
@@ -88,3 +91,32 @@ def test_dwell_quantiles(spark, data_root, folder):
     got = {r[0]: tuple(r[1:]) for r in tagging.approx_dwell_quantiles(spark, base).collect()}
     assert set(got) == set(values)
     _check_quantiles(got, values, (0.5, 0.9))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rolling_site_reach(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    spark.read.parquet(f"{base}/userflow.parquet").select(
+        "site", "mdn", F.to_date(parse_wall_time("starttime")).alias("day")).dropna().createOrReplaceTempView("reach_rows")
+    exact = spark.sql("""
+        SELECT site, d AS day, count(*) AS records, count(DISTINCT mdn) AS subscribers FROM (
+            SELECT site, mdn, explode(sequence(day, least(day + 6, (SELECT max(day) FROM reach_rows)))) AS d FROM reach_rows)
+        GROUP BY site, d""").collect()
+    got = {(r.site, r.day): r for r in usage.rolling_site_reach(spark, base).collect()}
+    assert len(got) == len(exact)
+    for r in exact:
+        found = got[r.site, r.day]
+        assert found.records == r.records and abs(found.subscribers_est - r.subscribers) <= 0.05 * r.subscribers
+
+
+def test_site_reach_of_repeated_and_empty_loads(spark, tmp_path):
+    # Made-up records: site a is used on two days by one subscriber, who comes late in the second load.
+    rows = spark.createDataFrame([("a", "2016-07-01 10:00:00", "s"), ("a", "2016-07-03 10:00:00", "s"), ("b", "2016-07-09 01:00:00", "t"),
+                                  (None, "2016-07-09 01:00:00", "t"), ("b", "later", "t")], "site string, starttime string, mdn string")
+    base = f"{tmp_path}/days"
+    reach.add_load(rows.where("false"), base, "none")
+    assert reach.rolling_reach(spark, base).count() == 0
+    for load, part in (("1", rows.where("starttime >= '2016-07-03'")), ("2", rows.where("starttime < '2016-07-03'")), ("2", rows.where("starttime < '2016-07-03'"))):
+        reach.add_load(part, base, load)
+    got = {(r.site, r.day.day): (r.records, round(r.subscribers_est)) for r in reach.rolling_reach(spark, base).collect()}
+    assert got == {("a", d): (2 if 3 <= d <= 7 else 1, 1) for d in range(1, 10)} | {("b", 9): (1, 1)}

@@ -93,11 +93,25 @@ def top_sites_per_subscriber(usage: DataFrame, k: int = 3) -> DataFrame:
             .select("mdn", F.col("site_rank").cast("int"), "site", "download_bytes"))
 
 
+def _joined(spans: DataFrame, within: tuple[str, ...], gap_seconds: int) -> DataFrame:
+    """Spans ``_s`` to ``_e`` put together where one starts at most ``gap_seconds`` after the end of all before it."""
+    ordered = Window.partitionBy(*within).orderBy("_s", "_e")
+    earlier_end = F.max("_e").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = earlier_end.isNull() | (F.col("_s") > earlier_end + F.make_dt_interval(secs=F.lit(gap_seconds)))
+    numbered = (spans.withColumn("_open", opens.cast("int"))
+                .withColumn("_session", F.sum("_open").over(
+                    ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return (numbered.groupBy(*within, "_session")
+            .agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n"), F.sum("_bytes").alias("_bytes"))
+            .drop("_session"))
+
+
 def usage_sessions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each subscriber's records, split by more than ``gap_seconds`` idle.
 
-    Identical windows are folded first, so the per-subscriber window sorts at
-    most one row per distinct (start, end) pair, however many records repeat it.
+    Records are first joined within each hour, then these spans over a subscriber's whole history.
+    Both steps follow one rule, since a span ends with the last of its records.  One subscriber's
+    records are thus spread over many tasks, and identical windows are folded before that.
     """
     timed = (usage
              .select("mdn", parse_wall_time("starttime").alias("_s"),
@@ -105,19 +119,12 @@ def usage_sessions(usage: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
              .where(F.col("mdn").isNotNull() & F.col("_s").isNotNull()
                     & F.col("_e").isNotNull() & (F.col("_e") >= F.col("_s"))))
     windows = (timed.groupBy("mdn", "_s", "_e")
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum("download_bytes").alias("_bytes")))
-    ordered = Window.partitionBy("mdn").orderBy("_s", "_e")
-    earlier_end = F.max("_e").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
-    opens = earlier_end.isNull() | (F.col("_s") > earlier_end + gap)
-    numbered = (windows.withColumn("_open", opens.cast("int"))
-                .withColumn("_session", F.sum("_open").over(
-                    ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    return (numbered.groupBy("mdn", "_session")
-            .agg(F.min("_s").alias("session_start"), F.max("_e").alias("session_end"),
-                 F.sum("_n").alias("records"),
-                 F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long").alias("download_bytes"))
-            .drop("_session"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("download_bytes").alias("_bytes"))
+               .withColumn("_day", F.to_date("_s")).withColumn("_hour", F.hour("_s")))
+    by_hour = _joined(windows, ("mdn", "_day", "_hour"), gap_seconds).drop("_day", "_hour")
+    return _joined(by_hour, ("mdn",), gap_seconds).select(
+        "mdn", F.col("_s").alias("session_start"), F.col("_e").alias("session_end"), F.col("_n").alias("records"),
+        F.coalesce("_bytes", F.lit(0)).cast("long").alias("download_bytes"))
 
 
 def usage_dedupe(usage: DataFrame) -> DataFrame:

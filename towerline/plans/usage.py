@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from towerline.operators import reach
 from towerline.operators import usage as ops
 from towerline.operators.calendar import date_spine
 from towerline.session import new_work_dir
@@ -21,6 +22,8 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 # The regular loads of a day; later ones bring late rows only.
 LOAD_SLOTS = ("01", "02", "03", "04")
+# The last load day of the first part in which site reach is taken in.
+REACH_LOADS_UNTIL = "20160715"
 
 
 def usage_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,6 +136,16 @@ def approx_site_reach(spark: SparkSession, base_dir: str) -> DataFrame:
                  F.approx_count_distinct("mdn", DISTINCT_RSD).cast("double").alias("subscribers_est")))
 
 
+def rolling_site_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers each site reached in the seven days up to each day; taken in one half of the month at a time."""
+    usage = Tables(spark, base_dir).userflow
+    base = f"{new_work_dir(spark, 'site_reach')}/days"
+    late = F.coalesce(F.col("datelabel") > REACH_LOADS_UNTIL, F.lit(False))
+    for load, rows in (("first", usage.where(~late)), ("second", usage.where(late))):
+        reach.add_load(rows, base, load)
+    return reach.rolling_reach(spark, base)
+
+
 def approx_partition_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct subscribers per load partition, beside exact row counts."""
     usage = Tables(spark, base_dir).userflow

@@ -1,7 +1,11 @@
-"""Access to the tables of one data folder.
+"""Access to the tables of one data folder or database.
 
-Each table is a Parquet dataset named ``<folder>/<table>.parquet``.  Reading
-through Spark's Parquet source keeps column pruning and filter pushdown.
+In a folder, each table is a Parquet dataset named ``<folder>/<table>.parquet``.
+``catalog:<database>`` in place of a folder names a database of Spark's catalog.
+Either way, column pruning and filter pushdown reach the files.
+
+Tables that are often joined by subscriber can be kept bucketed by it in the
+catalog; Spark then joins them without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +23,8 @@ WEIGHTS = "category_weights"
 POSITIONS = "cell_positions"
 PROFILES = "profiles"
 FEED_FILES = "feed_files"
+# Starts the name of a database given in place of a folder.
+CATALOG = "catalog:"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -26,12 +32,25 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one table of a data folder."""
+    """Scan one table of a data folder, or of a database named ``catalog:<database>``."""
+    if base_dir.startswith(CATALOG):
+        return spark.table(f"{base_dir.removeprefix(CATALOG)}.{name}")
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def save_bucketed(df: DataFrame, table: str, by: str, buckets: int, path: str | None = None) -> None:
+    """Save ``df`` as the catalog table ``table``, bucketed and sorted by the column ``by``.
+
+    Two tables with equal numbers of buckets join by these columns without a shuffle.  ``path``
+    keeps the files outside the warehouse.  An existing table is an error.
+    """
+    # One task per bucket, and so one file.
+    writer = df.repartition(buckets, by).write.bucketBy(buckets, by).sortBy(by)
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+
+
 class Tables:
-    """The tables of one data folder, read lazily by name."""
+    """The tables of one data folder or database, read lazily by name."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
