@@ -36,7 +36,7 @@ def subscriber_segments(tags: DataFrame, segments: int = SEGMENTS) -> tuple[Data
     Equal feature rows are one point with a weight, so the clustering works on as many points as there
     are different rhythms.
     """
-    known = _standardised(tags.where(F.col("mdn").isNotNull()).select("mdn", *TIMES)).checkpoint()
+    known = _standardised(tags.where(F.col("mdn").isNotNull()).select("mdn", *TIMES).checkpoint())
     points = known.groupBy(*[f"z_{c}" for c in TIMES]).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     points = VectorAssembler(inputCols=[f"z_{c}" for c in TIMES], outputCol="features").transform(points).checkpoint()
     wanted = min(segments, points.limit(segments).count())
