@@ -15,6 +15,8 @@ CASES = [
     (usage, "site_traffic_daily", usage_sql.SITE_TRAFFIC_DAILY_SQL),
     (usage, "top_sites_per_subscriber", usage_sql.TOP_SITES_PER_SUBSCRIBER_SQL),
     (usage, "usage_sessions", usage_sql.USAGE_SESSIONS_SQL),
+    (usage, "clean_usage", usage_sql.CLEAN_USAGE_SQL),
+    (mobility, "subscriber_features", usage_sql.SUBSCRIBER_FEATURES_SQL),
     (usage, "usage_dedupe", usage_sql.USAGE_DEDUPE_SQL),
     (usage, "late_usage_rows", usage_sql.LATE_USAGE_ROWS_SQL),
     (usage, "usage_quality_report", usage_sql.USAGE_QUALITY_REPORT_SQL),
@@ -58,3 +60,19 @@ def test_category_flows_with_minute_chunks(spark, data_root):
     t = Tables(spark, base)
     tagged = sequence_pings(t.pings, t.cell_catalog, t.category_weights, chunk_seconds=60)
     assert_same(category_flow_matrix(tagged), mobility_sql.CATEGORY_FLOW_MATRIX_SQL, base)
+
+
+def test_clean_usage_accounts_for_every_row(spark, tmp_path):
+    # Made-up records: a repeat from another load, and one row for each reason to set it aside.
+    good = ("s", "2016-07-01 10:00:00", "2016-07-01 10:05:00", "u", "t", " Host.test ", "x", 1, 2, "20160701", "01")
+    rows = [good, ("s", "2016-07-01T10:00:00", *good[2:5], "host.test", *good[6:9], "20160702", "02"), (None, *good[1:]),
+            ("s", "soon", *good[2:]), ("s", good[1], "2016-02-30 00:00:00", *good[3:]), ("s", good[1], "2016-07-01 09:00:00", *good[3:])]
+    table = spark.createDataFrame(rows, "mdn string, starttime string, endtime string, destinationurl string, url_type string, "
+                                        "host string, site string, download_bytes bigint, upload_bytes bigint, datelabel string, loadstamp string")
+    for _ in range(2):
+        usage.write_clean_usage(spark, table, "default.clean_usage_test", str(tmp_path))
+        assert [(r.mdn, r.host) for r in spark.table("default.clean_usage_test").collect()] == [("s", "host.test")]
+        assert spark.read.parquet(f"{tmp_path}/report").first() == (6, 1, 1, 4)
+    reasons = spark.read.parquet(f"{tmp_path}/set_aside").select("reason").collect()
+    assert sorted(r.reason for r in reasons) == ["endtime", "mdn", "order", "starttime"]
+    spark.sql("DROP TABLE default.clean_usage_test")

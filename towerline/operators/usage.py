@@ -72,11 +72,45 @@ def subscriber_daily_traffic(usage: DataFrame) -> DataFrame:
                  F.count_distinct("site").alias("sites")))
 
 
+def host_key(host: str) -> Column:
+    """A host name in lower case without the white space around it."""
+    return F.lower(F.regexp_replace(host, r"^\s+|\s+$", ""))
+
+
+def clean_usage(usage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usage with typed times under the day it happened, each record once; and the rows set aside, with a ``reason``.
+
+    A row is set aside for the first of these that holds: it has no ``mdn``, an invalid ``starttime`` or
+    ``endtime``, or an ``endtime`` before its ``starttime`` (``order``).  Load day and slot are dropped, so
+    copies that came in different loads count as repeats.
+    """
+    start, end = parse_wall_time("starttime"), parse_wall_time("endtime")
+    reason = (F.when(F.col("mdn").isNull(), "mdn").when(start.isNull(), "starttime").when(end.isNull(), "endtime")
+              .when(end < start, "order"))
+    checked = usage.withColumn("reason", reason)
+    kept = checked.where(F.col("reason").isNull()).select(
+        F.to_date(start).alias("day"), "mdn", start.alias("starttime"), end.alias("endtime"), "destinationurl", "url_type",
+        host_key("host").alias("host"), "site", "download_bytes", "upload_bytes")
+    return kept.distinct(), checked.where(F.col("reason").isNotNull())
+
+
+def subscriber_traffic(usage: DataFrame) -> DataFrame:
+    """Records, active days, distinct sites and bytes of each subscriber.
+
+    A subscriber's rows are first summed up by day and site, so few are left to count.
+    """
+    by_site = (usage.where(F.col("mdn").isNotNull())
+               .groupBy("mdn", F.to_date(parse_wall_time("starttime")).alias("_day"), "site")
+               .agg(F.count(F.lit(1)).alias("_n"), total("download_bytes").alias("_down"), total("upload_bytes").alias("_up")))
+    return by_site.groupBy("mdn").agg(
+        F.sum("_n").alias("records"), F.count_distinct("_day").alias("active_days"), F.count_distinct("site").alias("sites"),
+        F.sum("_down").alias("download_bytes"), F.sum("_up").alias("upload_bytes"))
+
+
 def site_traffic_daily(usage: DataFrame) -> DataFrame:
     """Records, subscribers and bytes per load day and normalised host."""
-    host_key = F.lower(F.regexp_replace("host", r"^\s+|\s+$", ""))
     return (usage.where(F.col("host").isNotNull())
-            .groupBy("datelabel", host_key.alias("host_key"))
+            .groupBy("datelabel", host_key("host").alias("host_key"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_distinct("mdn").alias("subscribers"),
                  total("download_bytes").alias("download_bytes"),

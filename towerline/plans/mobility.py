@@ -14,7 +14,7 @@ from towerline.operators.calendar import sample_calendar
 from towerline.operators.carry import chunked_scan
 from towerline.operators.sequence import sequence_pings
 from towerline.operators.tagging import mobility_tags as tag_rows
-from towerline.operators.usage import total
+from towerline.operators.usage import subscriber_traffic, total
 from towerline.session import new_work_dir
 from towerline.sources.tables import Tables
 
@@ -79,6 +79,23 @@ def tags_by_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return prof.tags_by_profile(tags, prof.profile_labels(t.profiles))
 
 
+def subscriber_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per subscriber with mobility tags, a month of web traffic and profile labels, kept as a table.
+
+    Subscribers known from any of the three are included.  Tags and labels that a subscriber lacks are
+    null, traffic is 0.
+    """
+    t = Tables(spark, base_dir)
+    tags = tag_rows(t.pings, t.cell_catalog, t.category_weights, sample_calendar(spark)).where(F.col("mdn").isNotNull())
+    traffic = subscriber_traffic(t.userflow)
+    labels = prof.profile_labels(t.profiles).withColumnRenamed("subscriber_hash", "mdn")
+    rows = (tags.join(traffic, "mdn", "full").join(labels, "mdn", "full")
+            .na.fill(0, [c for c in traffic.columns if c != "mdn"]).withColumnRenamed("mdn", "subscriber"))
+    target = new_work_dir(spark, "subscriber_features")
+    rows.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def usage_by_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return prof.usage_by_profile(t.userflow, prof.profile_labels(t.profiles))

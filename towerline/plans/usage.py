@@ -115,6 +115,31 @@ def usage_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(deduped.schema).parquet(target).select(*deduped.columns)
 
 
+def write_clean_usage(spark: SparkSession, usage: DataFrame, table: str, path: str) -> None:
+    """Write the clean usage as the catalog table ``table``, partitioned by day, with its files under ``path``.
+
+    Rows set aside are kept in ``<path>/set_aside``, and how many there were of each kind in ``<path>/report``.
+    Running again with the same usage leaves the table as it is.
+    """
+    clean, aside = ops.clean_usage(usage)
+    (sinks.by_partition(clean, ("day",)).write.mode("overwrite").partitionBy("day")
+     .option("path", f"{path}/table").saveAsTable(table))
+    aside.write.mode("overwrite").parquet(f"{path}/set_aside")
+    rows, kept = usage.count(), spark.table(table).count()
+    left = spark.read.schema(aside.schema).parquet(f"{path}/set_aside").count()
+    spark.createDataFrame([(rows, kept, rows - kept - left, left)], "rows bigint, kept bigint, repeats bigint, set_aside bigint") \
+        .write.mode("overwrite").parquet(f"{path}/report")
+
+
+def clean_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The usage with typed times and tidy hosts, without repeats, each record under the day it happened."""
+    path = new_work_dir(spark, "clean_usage")
+    table = f"default.clean_usage_{uuid.uuid4().hex[:12]}"
+    usage = Tables(spark, base_dir).userflow
+    write_clean_usage(spark, usage, table, path)
+    return spark.table(table).select(*ops.clean_usage(usage)[0].columns)
+
+
 def late_usage_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.late_usage_rows(Tables(spark, base_dir).userflow)
 

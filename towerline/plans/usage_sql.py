@@ -203,6 +203,25 @@ SELECT l.gender, l.band, count(*) AS subscribers,
 FROM tags t JOIN labels l ON t.mdn = l.subscriber_hash
 WHERE t.mdn IS NOT NULL GROUP BY l.gender, l.band"""
 
+SUBSCRIBER_FEATURES_SQL = f"""WITH {VALID_PROFILES_CTE},
+tags AS ({MOBILITY_TAGS_SQL}),
+traffic AS (
+  SELECT mdn, count(*) AS records, count(DISTINCT CAST({valid_time('starttime')} AS DATE)) AS active_days,
+    count(DISTINCT site) AS sites, sum(download_bytes) AS download_bytes, sum(upload_bytes) AS upload_bytes
+  FROM userflow WHERE mdn IS NOT NULL GROUP BY mdn),
+ids AS (SELECT mdn FROM tags WHERE mdn IS NOT NULL UNION SELECT mdn FROM traffic UNION SELECT subscriber_hash FROM labels)
+SELECT i.mdn AS subscriber, wday_out_time, wday_in_time, eday_out_time, eday_in_time, wd_move_loc, we_move_loc,
+  coalesce(records, 0) AS records, coalesce(active_days, 0) AS active_days, coalesce(sites, 0) AS sites,
+  CAST(coalesce(download_bytes, 0) AS BIGINT) AS download_bytes, CAST(coalesce(upload_bytes, 0) AS BIGINT) AS upload_bytes,
+  gender, band
+FROM ids i LEFT JOIN tags t ON i.mdn = t.mdn LEFT JOIN traffic u ON i.mdn = u.mdn LEFT JOIN labels l ON i.mdn = l.subscriber_hash"""
+
+CLEAN_USAGE_SQL = f"""
+WITH v AS (SELECT *, {valid_time('starttime')} AS s, {valid_time('endtime')} AS e FROM userflow)
+SELECT DISTINCT CAST(s AS DATE) AS day, mdn, CAST(s AS TIMESTAMP) AS starttime, CAST(e AS TIMESTAMP) AS endtime,
+  destinationurl, url_type, lower(regexp_replace(host, '^\\s+|\\s+$', '', 'g')) AS host, site, download_bytes, upload_bytes
+FROM v WHERE mdn IS NOT NULL AND s IS NOT NULL AND e IS NOT NULL AND e >= s"""
+
 PROFILE_REJECTS_SQL = """
 WITH r AS (
   SELECT *, CASE
