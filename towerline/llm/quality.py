@@ -176,7 +176,10 @@ def quality_rules(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> l
 
 
 def judge(docs: DataFrame, rules: list[list[Condition]]) -> DataFrame:
-    """The statistics of every document, whether the fixed limits fail it, and whether it is kept."""
+    """The statistics of every document, whether the fixed limits fail it, and whether it is kept.
+
+    A null or empty text has no words and so fails the limits.  Repeated rows get the same verdict.
+    """
     return (with_features(word_statistics(docs)).withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
 

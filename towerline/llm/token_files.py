@@ -67,7 +67,10 @@ def id_type(rules: str) -> str:
 
 
 def encoded_documents(docs: DataFrame, rules: str, end_id: int = END_ID) -> DataFrame:
-    """``doc_id, n_tokens, ids``: the ids of every whole text and the end id, as integers of ``id_type``."""
+    """``doc_id, n_tokens, ids``: the ids of every whole text and the end id, as integers of ``id_type``.
+
+    A null or empty text has the end id alone.  Repeated rows and null ids are returned as they come.
+    """
     kind = id_type(rules)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
