@@ -300,6 +300,7 @@ def test_personal_data_patterns():
     base, mentions = personal_data.personal_spans(f"{text} Again: 12345678 {number[:-1]} {number[:-1]}", [0.0] * 7 + [0.0, 2.0])
     assert len(base) == 4 and all(kind == "mention" for kind, _, _ in mentions)
     assert personal_data.personal_spans(None, [0.0] * 9) == ([], [])
+    assert personal_data.personal_spans(f"{text} Again: {number[:-1]}", [0.0] * 7 + [19.5, 19.5])[0] == base
 
 
 def test_repeated_numbers_in_groups():

@@ -31,6 +31,7 @@ MENTION = "mention"
 # Documents that the weights are learned from, about.
 SAMPLE = 5_000
 PROBABILITY = 0.9
+STRONGEST = 1 - 1e-12
 ROUNDS = 20
 # Words further apart than this do not influence each other as neighbours.
 NEAR = 40
@@ -165,7 +166,9 @@ class Field:
         """How probably each word is personal, by passing messages along all links until they settle."""
         fields = [KNOWN if known else sum(w * x for w, x in zip(weights, form, strict=False)) / 2
                   for form, known in zip(self.forms, self.known, strict=True)]
-        links = [(i, j, tanh(weights[-2])) for i, j in self.near] + [(i, j, tanh(weights[-1])) for i, j in self.alike]
+        # A link of strength 1 would pass on a certainty that atanh cannot hold.
+        near, alike = (max(-STRONGEST, min(STRONGEST, tanh(weight))) for weight in weights[-2:])
+        links = [(i, j, near) for i, j in self.near] + [(i, j, alike) for i, j in self.alike]
         sent = [[0.0, 0.0] for _ in links]  # to the second word, to the first
         totals = fields.copy()
         for _ in range(ROUNDS):
