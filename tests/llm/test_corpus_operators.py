@@ -249,6 +249,12 @@ def test_edit_distance():
         a, b = ("".join(rng.choices("abc", k=rng.randint(0, 12))) for _ in range(2))
         assert lines.edit_distance(a, b) == plain(a, b)
         assert (lines.edit_distance(a, b, 3) <= 3) == (plain(a, b) <= 3)
+    for size in range(40, 160):  # long enough to end early
+        a = "".join(rng.choices("abcd", k=size))
+        b = "".join(rng.choice(["", char, char, char, rng.choice("abcd") + char]) for char in a)
+        distance = plain(a, b)
+        assert all((lines.edit_distance(a, b, most) <= most) == (distance <= most) for most in (5, distance - 1, distance, distance + 1))
+    assert lines.similar_texts("abcde", "abcdx", 0.8) and not lines.similar_texts("abcde", "abcxx", 0.8)
 
 
 def test_main_text():
