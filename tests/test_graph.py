@@ -1,12 +1,17 @@
 """Graph jobs against direct computations on the same inputs."""
 
+import datetime as dt
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 import pytest
 
-from towerline.operators.graph import connected_components, pagerank
+from towerline import SUBSCRIBER
+from towerline.operators.graph import colocation_components, connected_components, pagerank
+from towerline.session import checkpoint_root
 from towerline.plans import graph
 from towerline.plans.graph_sql import COLOCATED_PAIRS_SQL as PAIRS_SQL
 from towerline.plans.mobility_sql import OD_FLOWS_SQL
@@ -100,3 +105,24 @@ def test_components_long_chain(spark):
     edges = spark.createDataFrame(list(zip(names, names[1:])), "s string, t string")
     got = {r["node"]: r["component"] for r in connected_components(spark, edges, "s", "t").collect()}
     assert got == {n: "n000" for n in names}
+
+
+@pytest.fixture
+def busy_station(spark):
+    """Made-up pings: 150 subscribers, all at one station in three hours."""
+    rows = [(f"{i:064d}", dt.datetime(2016, 7, 1, hour, i % 60), "B1") for i in range(150) for hour in (8, 9, 10)]
+    return spark.createDataFrame(rows, f"{SUBSCRIBER} string, start_time timestamp_ntz, base_station string")
+
+
+def test_dense_group_takes_little_disk(spark, busy_station):
+    checkpoint_root(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+
+    def size():
+        return sum(file.stat().st_size for file in folder.rglob("part-*"))
+
+    before = size()
+    rows = colocation_components(spark, busy_station).collect()
+    assert {(r.component, r["size"]) for r in rows} == {(f"{0:064d}", 150)} and len(rows) == 150
+    # Each of the 11,175 pairs is stored once, without its two ids of 64 characters.
+    assert size() - before < 11_175 * 100
