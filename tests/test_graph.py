@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from towerline import SUBSCRIBER
-from towerline.operators.graph import colocation_components, connected_components, pagerank
+from towerline.operators.graph import colocated_pairs, colocation_components, connected_components, pagerank
 from towerline.session import checkpoint_root
 from towerline.plans import graph
 from towerline.plans.graph_sql import COLOCATED_PAIRS_SQL as PAIRS_SQL
@@ -114,6 +114,16 @@ def busy_station(spark):
     return spark.createDataFrame(rows, f"{SUBSCRIBER} string, start_time timestamp_ntz, base_station string")
 
 
+def test_meetings_are_not_shuffled_as_pairs(busy_station):
+    pairs = colocated_pairs(busy_station)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(subscriber_a" not in plan
+    rows = pairs.collect()
+    assert len(rows) == len({(r.subscriber_a, r.subscriber_b) for r in rows}) == 150 * 149 // 2
+    assert {(r.shared_slots, r.first_slot_time) for r in rows} == {(3, dt.datetime(2016, 7, 1, 8))}
+    assert all(r.subscriber_a < r.subscriber_b for r in rows)
+
+
 def test_dense_group_takes_little_disk(spark, busy_station):
     checkpoint_root(spark)
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
