@@ -1,5 +1,8 @@
 """Predictions cover the population to be predicted and respect their value ranges."""
 
+import math
+from datetime import datetime
+
 import duckdb
 import pytest
 
@@ -45,3 +48,15 @@ def test_evaluation_is_kept(spark, small_dir):
     row = spark.read.parquet(run.evaluation_table).first()
     assert row["model"] == "gender_accuracy"
     assert 0.0 <= row["score"] <= 1.0 and 0.5 <= row["baseline"] <= 1.0
+
+
+def test_ping_features_copy_no_pings(spark):
+    from towerline.operators import prediction as ops
+    day, night = datetime(2016, 7, 1, 10), datetime(2016, 7, 2, 23)
+    rows = [("a", day, "s1"), ("a", day, "s1"), ("a", night, "s2"), ("a", night, None), ("b", night, None),
+            ("b", None, "s1"), (None, day, "s1")]
+    pings = spark.createDataFrame(rows, "prod_inst_num_first_enc string, start_time timestamp_ntz, base_station string")
+    found = ops.ping_features(pings)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r["mdn"]: tuple(r)[1:] for r in found.collect()}
+    assert got == {"a": (pytest.approx(math.log(5)), 2, 2, 0.5, 0.5), "b": (pytest.approx(math.log(2)), 0, 1, 1, 0)}
