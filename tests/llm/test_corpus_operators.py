@@ -235,6 +235,25 @@ def test_lines_are_compared_beyond_the_first_of_their_group(spark):
     assert _left(spark, texts) == [i for i in range(len(texts)) if i not in close]
 
 
+def test_common_marks_lose_no_close_lines(spark, monkeypatch):
+    # Invented lines, each with a copy in which about a tenth of the characters is changed.
+    rng = random.Random(12)
+    texts = []
+    for _ in range(200):
+        line = " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(25))
+        texts += [line, "".join(rng.choice("klmnop") if char != " " and rng.random() < 0.1 else char for char in line)]
+    left = _left(spark, texts)
+    assert len(left) < 250
+    monkeypatch.setattr(lines, "MOST_SHARING", 1)
+    assert _left(spark, texts) == left
+
+
+def test_long_lines_share_no_mark_for_their_last_letters():
+    # Invented lines in different letters that all end in the same one.
+    texts = [bytes([97 + i]) * 200 + b"z" for i in range(20)]
+    assert len(np.unique(lines.line_marks(texts))) == lines.line_marks(texts).size
+
+
 def test_edit_distance():
     def plain(a, b):
         row = list(range(len(b) + 1))
