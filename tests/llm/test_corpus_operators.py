@@ -248,6 +248,30 @@ def test_common_marks_lose_no_close_lines(spark, monkeypatch):
     assert _left(spark, texts) == left
 
 
+def test_marks_are_kept_for_texts_with_another_of_about_their_size(spark):
+    # Invented lines of many lengths that share a start.
+    rng = random.Random(13)
+    start = "".join(rng.choices("abcdefghij", k=40))
+    texts = [start + "".join(rng.choices("klmnop", k=int(20 * 1.13 ** rng.randint(0, 30)))) for _ in range(40)]
+    ids = lines._keys([text.encode() for text in texts])[1].tolist()
+    sharing = {}
+    for text, i, marks in zip(texts, ids, lines.line_marks([text.encode() for text in texts]).tolist(), strict=True):
+        for mark in marks:
+            sharing.setdefault(mark, {})[i] = len(text)
+    wanted = {(mark, i) for mark, sizes in sharing.items() for i, size in sizes.items()
+              if any(i != j and min(size, other) >= 0.8 * max(size, other) for j, other in sizes.items())}
+    assert len(wanted) < sum(len(sizes) for sizes in sharing.values() if len(sizes) > 1)
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    try:
+        for most in ("2", before):
+            spark.conf.set(rows, most)
+            assert sorted((r["mark"], r["id"]) for r in lines.shared_marks(docs).collect()) == sorted(wanted)
+    finally:
+        spark.conf.set(rows, before)
+
+
 def test_long_lines_share_no_mark_for_their_last_letters():
     # Invented lines in different letters that all end in the same one.
     texts = [bytes([97 + i]) * 200 + b"z" for i in range(20)]
